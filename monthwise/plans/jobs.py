@@ -13,8 +13,24 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.plans.report import history_as_of, monthly_history
-from monthwise.sources.tables import read_blocks, read_filings, read_procedures
+from pyspark.sql import functions as F
+
+from monthwise.operators.audit import (
+    count_revisions,
+    hidden_by_enablement,
+    merged_labels,
+    uncounted_filings,
+)
+from monthwise.operators.catalog import active_catalog, select_names
+from monthwise.operators.counts import monthly_counts
+from monthwise.operators.filters import active_rows, within_days
+from monthwise.operators.grid import fill_months, mark_availability, month_grid
+from monthwise.operators.periods import ReportError, history_bounds, resolve_period
+from monthwise.operators.requests import request_periods as periods_of_requests
+from monthwise.operators.requests import selection_tokens as tokens_of_requests
+from monthwise.operators.requests import validate_requests
+from monthwise.plans.report import history_as_of, history_period, monthly_history
+from monthwise.sources.tables import read_blocks, read_filings, read_procedures, read_requests
 
 
 def report_full_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,3 +124,117 @@ def report_as_of(
     """The whole-history report as it stood at ``as_of``: later-recorded rows are ignored."""
     filings = history_as_of(read_filings(spark, folder), as_of)
     return monthly_history(read_blocks(spark, folder), read_procedures(spark, folder), filings)
+
+
+def active_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions whose soft-delete flag is set, copies included."""
+    return active_rows(read_filings(spark, folder))
+
+
+def day_range_filter(
+    spark: SparkSession,
+    folder: str,
+    start: dt.date = dt.date(2020, 2, 1),
+    end: dt.date = dt.date(2020, 2, 29),
+) -> DataFrame:
+    """Active transactions in whole days ``start`` .. ``end``, the end day to its last instant."""
+    return within_days(active_rows(read_filings(spark, folder)), start, end)
+
+
+def history_bounds_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The default report period: whole months spanned by all active, dated transactions."""
+    return history_bounds(read_filings(spark, folder))
+
+
+def active_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Active procedures joined to their active blocks."""
+    return active_catalog(read_procedures(spark, folder), read_blocks(spark, folder))
+
+
+def select_blocks(
+    spark: SparkSession, folder: str, block_names: str | None = " Salud | ADUANAS ||Nope"
+) -> DataFrame:
+    """Active catalog rows whose block name is in a pipe-separated selection."""
+    return select_names(active_catalog_job(spark, folder), "block_name", block_names)
+
+
+def select_procedures(spark: SparkSession, folder: str, procedure_names: str | None) -> DataFrame:
+    """Active catalog rows whose procedure name is in a pipe-separated selection."""
+    return select_names(active_catalog_job(spark, folder), "procedure_name", procedure_names)
+
+
+def _default_grid(spark: SparkSession, folder: str) -> DataFrame:
+    filings = read_filings(spark, folder)
+    period = resolve_period(filings)
+    catalog = active_catalog(read_procedures(spark, folder), read_blocks(spark, folder))
+    return month_grid(catalog, period.start, period.end)
+
+
+def month_grid_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every active catalog procedure times every month of the whole active history."""
+    return _default_grid(spark, folder)
+
+
+def monthly_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Active, dated transactions per procedure and calendar month, over the whole table."""
+    return monthly_counts(active_rows(read_filings(spark, folder)))
+
+
+def _filled_grid(spark: SparkSession, folder: str) -> DataFrame:
+    counts = monthly_counts_job(spark, folder)
+    return fill_months(_default_grid(spark, folder), counts)
+
+
+def zero_filled_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Each grid month with its transaction count, zero where there is none."""
+    return _filled_grid(spark, folder).select("procedure_id", "month_start", "n")
+
+
+def availability_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Each grid month labelled 'ST' (not yet available) or with its count, plus the masked value."""
+    cells = mark_availability(_filled_grid(spark, folder))
+    return cells.select("procedure_id", "month_start", "cell", "value")
+
+
+def hidden_by_enablement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Procedure-months whose transactions the 'ST' marker hides."""
+    return hidden_by_enablement(
+        read_filings(spark, folder), read_procedures(spark, folder), read_blocks(spark, folder)
+    )
+
+
+def uncounted_filings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored transaction the whole-history report cannot count, with the first reason."""
+    return uncounted_filings(
+        read_filings(spark, folder), read_procedures(spark, folder), read_blocks(spark, folder)
+    )
+
+
+def merged_report_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Label sets under which the report merges several distinct procedures into one row."""
+    return merged_labels(read_procedures(spark, folder), read_blocks(spark, folder))
+
+
+def monthly_count_revisions(
+    spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2025, 1, 1)
+) -> DataFrame:
+    """How rows recorded after ``cutoff`` revise monthly counts already reported at it."""
+    return count_revisions(read_filings(spark, folder), cutoff)
+
+
+def request_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged report call with the first date rule it breaks (null when valid)."""
+    history = history_period(read_filings(spark, folder))
+    return validate_requests(read_requests(spark, folder), history)
+
+
+def request_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The reporting period of each valid logged call."""
+    history = history_period(read_filings(spark, folder))
+    periods = periods_of_requests(read_requests(spark, folder), history)
+    return periods.select("request_id", "period_start", "period_end", "months")
+
+
+def selection_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The trimmed name pieces of each logged call's block and procedure selections."""
+    return tokens_of_requests(read_requests(spark, folder))

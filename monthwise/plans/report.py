@@ -32,9 +32,9 @@ from monthwise.functions.names import split_selection
 from monthwise.operators.catalog import active_catalog, select_names
 from monthwise.operators.counts import monthly_counts
 from monthwise.operators.filters import active_rows, within_days
-from monthwise.operators.grid import ST
-from monthwise.operators.periods import Period, resolve_period
-from monthwise.operators.pivot import REPORT_COLUMNS, sort_report, year_report
+from monthwise.operators.grid import ST, fill_months, mark_availability, month_grid
+from monthwise.operators.periods import Period, ReportError, resolve_period
+from monthwise.operators.pivot import LABELS, REPORT_COLUMNS, pivot_year, sort_report, year_report
 
 Selection = str | Iterable[str] | DataFrame | None
 
@@ -87,6 +87,7 @@ def monthly_history(
     case_sensitive: bool = False,
     marker: str = ST,
     ts: str = "occurred_at",
+    strategy: str = "sparse",
 ) -> DataFrame:
     """The monthly history report; see the module docstring for its rows.
 
@@ -96,17 +97,49 @@ def monthly_history(
     DataFrames of pieces), combined by AND. Names match ignoring case and their
     trailing spaces unless ``case_sensitive``. Raises ``ReportError`` before any
     other work when the dates are not usable.
+
+    ``strategy="sparse"`` (the default) pivots the monthly counts directly.
+    ``strategy="dense"`` first builds the full procedure-by-month grid of
+    labelled cells (``month_grid``, ``fill_months``, ``mark_availability``) and
+    pivots that; it gives the same rows and suits callers that also keep the
+    cells, at the cost of one row per procedure and month.
     """
     period = resolve_period(transactions, start, end, ts=ts)
     catalog = selected_catalog(procedures, blocks, block_names, procedure_names, case_sensitive)
     narrowing = _narrows(block_names) or _narrows(procedure_names)
     counts = period_counts(transactions, period, catalog if narrowing else None, ts)
-    report = year_report(
-        catalog, counts, period.start, period.end, case_sensitive=case_sensitive, marker=marker
-    )
+    if strategy == "dense":
+        report = dense_report(catalog, counts, period, case_sensitive, marker)
+    elif strategy == "sparse":
+        report = year_report(
+            catalog, counts, period.start, period.end, case_sensitive=case_sensitive, marker=marker
+        )
+    else:
+        raise ValueError(f"unknown strategy {strategy!r}; use 'sparse' or 'dense'")
     return sort_report(report).select(*REPORT_COLUMNS)
 
 
+def dense_report(
+    catalog: DataFrame,
+    counts: DataFrame,
+    period: Period,
+    case_sensitive: bool = False,
+    marker: str = ST,
+) -> DataFrame:
+    """The report through the dense grid of labelled cells, then ``pivot_year``."""
+    grid = month_grid(catalog, period.start, period.end, carry=("enabled_on", *LABELS))
+    cells = mark_availability(fill_months(grid, counts), marker=marker)
+    return pivot_year(cells, case_sensitive=case_sensitive)
+
+
 def history_as_of(transactions: DataFrame, as_of: dt.datetime, recorded: str = "recorded_at") -> DataFrame:
     """The transactions that existed at instant ``as_of`` (recorded by then)."""
     return transactions.where(F.col(recorded) <= F.lit(as_of).cast("timestamp_ntz"))
+
+
+def history_period(transactions: DataFrame, ts: str = "occurred_at") -> Period | None:
+    """The whole-history period, or None when there is no active, dated transaction."""
+    try:
+        return resolve_period(transactions, ts=ts)
+    except ReportError:
+        return None
