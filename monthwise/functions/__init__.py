@@ -2,6 +2,7 @@
 
 from monthwise.functions.calendar import (
     MONTH_COLUMNS,
+    date_lit,
     day_start,
     first_of_month,
     last_of_month,
@@ -10,6 +11,7 @@ from monthwise.functions.calendar import (
     month_start,
     months_spanned,
     next_day_start,
+    timestamp_ntz_lit,
 )
 from monthwise.functions.names import (
     is_blank,
@@ -22,6 +24,7 @@ from monthwise.functions.names import (
 
 __all__ = [
     "MONTH_COLUMNS",
+    "date_lit",
     "day_start",
     "first_of_month",
     "is_blank",
@@ -35,5 +38,6 @@ __all__ = [
     "piece_keys",
     "selection_pieces",
     "split_selection",
+    "timestamp_ntz_lit",
     "token_key",
 ]

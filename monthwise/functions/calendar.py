@@ -19,13 +19,25 @@ MONTH_COLUMNS = (
 )
 
 
+def date_lit(day: dt.date | None) -> Column:
+    """A date literal for any year 1-9999 (built from ISO text, folded by Catalyst)."""
+    if day is None:
+        return F.lit(None).cast("date")
+    return F.lit(day.isoformat()).cast("date")
+
+
+def timestamp_ntz_lit(instant: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal: a wall-clock time, never moved by a time zone."""
+    return F.lit(instant.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def as_column(value: Column | dt.date | str | None) -> Column:
     """A date given as a Column, a ``datetime.date`` or a column name."""
     if isinstance(value, Column):
         return value
     if isinstance(value, str):
         return F.col(value)
-    return F.lit(value)
+    return date_lit(value)
 
 
 def month_start(col: Column | str) -> Column:
@@ -46,7 +58,7 @@ def day_start(day: Column | dt.date | str) -> Column:
 def next_day_start(day: Column | dt.date | str) -> Column:
     """Midnight closing a day, i.e. the exclusive upper bound of that whole day."""
     if isinstance(day, dt.date):
-        return F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
+        return date_lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
     return F.date_add(as_column(day), 1).cast("timestamp_ntz")
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.calendar import month_end, month_start
+from monthwise.functions.calendar import month_end, month_start, timestamp_ntz_lit
 from monthwise.functions.names import name_key
 from monthwise.operators.catalog import active_catalog
 from monthwise.operators.counts import monthly_counts
@@ -129,11 +129,11 @@ def count_revisions(filings: DataFrame, cutoff: dt.datetime) -> DataFrame:
     Months after the cutoff's month cannot hold late rows, so they are pruned
     at the scan; the rest is a single aggregation with conditional counts.
     """
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = timestamp_ntz_lit(cutoff)
     horizon = dt.datetime.combine(_next_month(cutoff.date()), dt.time())
     facts = active_rows(filings).where(
         F.col("occurred_at").isNotNull()
-        & (F.col("occurred_at") < F.lit(horizon).cast("timestamp_ntz"))
+        & (F.col("occurred_at") < timestamp_ntz_lit(horizon))
     )
     late = (F.col("occurred_at") < cut) & (F.col("recorded_at") > cut)
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.calendar import (
+    date_lit,
     first_of_month,
     last_of_month,
     month_end,
@@ -120,8 +121,8 @@ def month_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     There is no cap on the number of months.
     """
     months = F.sequence(
-        F.lit(first_of_month(start)),
-        F.lit(first_of_month(end)),
+        date_lit(first_of_month(start)),
+        date_lit(first_of_month(end)),
         F.expr("INTERVAL 1 MONTH"),
     )
     return spark.range(1).select(F.explode(months).alias("month_start"))

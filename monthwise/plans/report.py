@@ -28,6 +28,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.functions.calendar import timestamp_ntz_lit
 from monthwise.functions.names import split_selection
 from monthwise.operators.catalog import active_catalog, select_names
 from monthwise.operators.counts import monthly_counts
@@ -134,7 +135,7 @@ def dense_report(
 
 def history_as_of(transactions: DataFrame, as_of: dt.datetime, recorded: str = "recorded_at") -> DataFrame:
     """The transactions that existed at instant ``as_of`` (recorded by then)."""
-    return transactions.where(F.col(recorded) <= F.lit(as_of).cast("timestamp_ntz"))
+    return transactions.where(F.col(recorded) <= timestamp_ntz_lit(as_of))
 
 
 def history_period(transactions: DataFrame, ts: str = "occurred_at") -> Period | None:
