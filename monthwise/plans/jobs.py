@@ -29,8 +29,19 @@ from monthwise.operators.periods import ReportError, history_bounds, resolve_per
 from monthwise.operators.requests import request_periods as periods_of_requests
 from monthwise.operators.requests import selection_tokens as tokens_of_requests
 from monthwise.operators.requests import validate_requests
+from monthwise.plans.incremental import load_recorded_window, read_counts
 from monthwise.plans.report import history_as_of, history_period, monthly_history
-from monthwise.sources.tables import read_blocks, read_filings, read_procedures, read_requests
+from monthwise.sources.storage import new_job_folder
+from monthwise.sources.tables import (
+    read_blocks,
+    read_filings,
+    read_filings_stream,
+    read_procedures,
+    read_requests,
+    stream_source_path,
+)
+from monthwise.streaming import counts as stream_counts
+from monthwise.streaming import report as stream_report
 
 
 def report_full_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,3 +249,57 @@ def request_periods(spark: SparkSession, folder: str) -> DataFrame:
 def selection_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The trimmed name pieces of each logged call's block and procedure selections."""
     return tokens_of_requests(read_requests(spark, folder))
+
+
+def incremental_monthly_counts(
+    spark: SparkSession,
+    folder: str,
+    cutoff: dt.datetime = dt.datetime(2025, 1, 1),
+    table: str | None = None,
+) -> DataFrame:
+    """Build a stored monthly-count table from two recorded-time batches.
+
+    Rows recorded before ``cutoff`` are loaded first, then everything recorded
+    since is merged into the stored table; the second batch is then submitted
+    again, which the table ignores because it is already committed. The result
+    equals counting the whole table at once. ``table`` defaults to a fresh folder
+    under the session's shared checkpoint folder.
+    """
+    table = table or new_job_folder(spark, "monthly-counts")
+    filings = read_filings(spark, folder)
+    load_recorded_window(spark, table, filings, None, cutoff)
+    load_recorded_window(spark, table, filings, cutoff, None)
+    load_recorded_window(spark, table, filings, cutoff, None)
+    return read_counts(spark, table)
+
+
+def streaming_monthly_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Count filings per procedure and month from a stream, then read the counts table.
+
+    The filings table is read as a file stream in stored order and processed to
+    the end (available-now trigger). ``work`` holds the counts table and the
+    query checkpoint; it defaults to a fresh folder under the shared checkpoint
+    folder. Running again with the same ``work`` resumes from the checkpoint.
+    """
+    work = work or new_job_folder(spark, "streaming-counts")
+    stream = read_filings_stream(spark, stream_source_path(folder, "filings"))
+    query = stream_counts.start_monthly_counts(stream, f"{work}/counts", f"{work}/checkpoint")
+    query.awaitTermination()
+    return stream_counts.read_counts(spark, f"{work}/counts")
+
+
+def streaming_report_refresh(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Keep the whole-history report table current from a stream of filings, then read it."""
+    work = work or new_job_folder(spark, "streaming-report")
+    stream = read_filings_stream(spark, stream_source_path(folder, "filings"))
+    query = stream_report.start_report_refresh(
+        spark,
+        stream,
+        read_blocks(spark, folder),
+        read_procedures(spark, folder),
+        f"{work}/counts",
+        f"{work}/report",
+        f"{work}/checkpoint",
+    )
+    query.awaitTermination()
+    return stream_report.read_report(spark, f"{work}/report")

@@ -24,6 +24,10 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        import tempfile
+
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="monthwise-tests-"))
     yield session
 
 
