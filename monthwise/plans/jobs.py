@@ -30,6 +30,7 @@ from monthwise.operators.requests import request_periods as periods_of_requests
 from monthwise.operators.requests import selection_tokens as tokens_of_requests
 from monthwise.operators.requests import validate_requests
 from monthwise.plans.incremental import load_recorded_window, read_counts
+from monthwise.plans.per_request import reports_per_request
 from monthwise.plans.report import history_as_of, history_period, monthly_history
 from monthwise.sources.storage import new_job_folder
 from monthwise.sources.tables import (
@@ -303,3 +304,15 @@ def streaming_report_refresh(spark: SparkSession, folder: str, work: str | None
     )
     query.awaitTermination()
     return stream_report.read_report(spark, f"{work}/report")
+
+
+def report_per_request(spark: SparkSession, folder: str) -> DataFrame:
+    """The report of every valid logged call, each row tagged with its request id."""
+    filings = read_filings(spark, folder)
+    return reports_per_request(
+        read_requests(spark, folder),
+        read_blocks(spark, folder),
+        read_procedures(spark, folder),
+        filings,
+        history_period(filings),
+    )
