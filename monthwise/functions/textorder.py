@@ -1,0 +1,29 @@
+"""Comparing counts the way their decimal text compares, with numbers only.
+
+The report merges cells by the *text* maximum ('9' beats '10'). Taking a
+maximum over strings forces Spark into a sort-based aggregation, so instead
+each count ``n`` is mapped to a bigint whose numeric order is the text order
+of ``str(n)``: every digit ``d`` becomes the base-11 digit ``d + 1`` and the
+string is padded on the right with base-11 zeros to 18 places. A shorter
+string that is a prefix of a longer one then gets the smaller code, exactly as
+in text order. The code fits a bigint for counts below 10^18, far beyond any
+monthly count. Both directions are built-in expressions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+CODE_PLACES = 18
+
+
+def text_order_code(n: Column) -> Column:
+    """A bigint that orders like the decimal text of the non-negative count ``n``."""
+    digits = F.translate(n.cast("string"), "0123456789", "123456789A")
+    return F.conv(F.rpad(digits, CODE_PLACES, "0"), 11, 10).cast("bigint")
+
+
+def text_from_code(code: Column) -> Column:
+    """The decimal text of the count behind a ``text_order_code`` (null stays null)."""
+    return F.translate(F.conv(code.cast("string"), 10, 11), "123456789A0", "0123456789")

@@ -1,0 +1,23 @@
+"""The text-order code of counts: same order as their decimal text, and a round trip."""
+
+from __future__ import annotations
+
+import random
+
+from pyspark.sql import functions as F
+
+from monthwise.functions.textorder import text_from_code, text_order_code
+
+
+def test_code_orders_like_text_and_round_trips(spark):
+    rnd = random.Random(3)
+    values = [0, 1, 2, 9, 10, 11, 19, 99, 100, 101, 999_999_999_999_999_999]
+    values += [rnd.randrange(0, 10 ** rnd.randrange(1, 18)) for _ in range(300)]
+    df = spark.createDataFrame([(v,) for v in values], "n long")
+    rows = df.select("n", text_order_code(F.col("n")).alias("code")).select(
+        "n", "code", text_from_code(F.col("code")).alias("back")
+    ).collect()
+    assert all(r.back == str(r.n) for r in rows)
+    by_code = [str(r.n) for r in sorted(rows, key=lambda r: r.code)]
+    assert by_code == sorted(str(v) for v in values)
+    assert df.select(text_from_code(F.lit(None).cast("bigint")).alias("x")).first().x is None
