@@ -10,8 +10,10 @@ a yearly total. A cell is:
 
 Plan shape, whatever the parameters:
 
-1. the period is validated first; only a whole-history call runs a job here,
-   a single-row min/max aggregate over the fact table;
+1. the period is validated first. A whole-history call counts the facts once
+   per procedure and month, checkpoints those counts (a small table) and reads
+   the period from them, so the fact table is scanned once; without a
+   checkpoint folder it falls back to a single-row min/max job, then counts;
 2. the fact table is filtered on the bare time column (pushed to Parquet),
    semi-joined to the selected procedures when a selection narrows the
    catalog, and aggregated to one row per procedure and month with partial
@@ -28,13 +30,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.calendar import timestamp_ntz_lit
+from monthwise.functions.calendar import last_of_month, timestamp_ntz_lit
 from monthwise.functions.names import split_selection
 from monthwise.operators.catalog import active_catalog, select_names
 from monthwise.operators.counts import monthly_counts
 from monthwise.operators.filters import active_rows, within_days
 from monthwise.operators.grid import ST, fill_months, mark_availability, month_grid
-from monthwise.operators.periods import Period, ReportError, resolve_period
+from monthwise.operators.periods import NO_ACTIVE_HISTORY, Period, ReportError, resolve_period
 from monthwise.operators.pivot import LABELS, REPORT_COLUMNS, pivot_year, sort_report, year_report
 
 Selection = str | Iterable[str] | DataFrame | None
@@ -105,10 +107,15 @@ def monthly_history(
     pivots that; it gives the same rows and suits callers that also keep the
     cells, at the cost of one row per procedure and month.
     """
-    period = resolve_period(transactions, start, end, ts=ts)
     catalog = selected_catalog(procedures, blocks, block_names, procedure_names, case_sensitive)
     narrowing = _narrows(block_names) or _narrows(procedure_names)
-    counts = period_counts(transactions, period, catalog if narrowing else None, ts)
+    if start is None and end is None and _can_checkpoint(transactions):
+        period, counts = history_counts(transactions, ts)
+        if narrowing:
+            counts = counts.join(catalog.select("procedure_id"), "procedure_id", "left_semi")
+    else:
+        period = resolve_period(transactions, start, end, ts=ts)
+        counts = period_counts(transactions, period, catalog if narrowing else None, ts)
     if strategy == "dense":
         report = dense_report(catalog, counts, period, case_sensitive, marker)
     elif strategy == "sparse":
@@ -133,6 +140,27 @@ def dense_report(
     return pivot_year(cells, case_sensitive=case_sensitive)
 
 
+def _can_checkpoint(df: DataFrame) -> bool:
+    return bool(df.sparkSession.sparkContext.getCheckpointDir())
+
+
+def history_counts(transactions: DataFrame, ts: str = "occurred_at") -> tuple[Period, DataFrame]:
+    """The whole-history period and its monthly counts, from one pass over the facts.
+
+    The monthly counts of all active, dated rows (every procedure, known or
+    not) are checkpointed to the session's checkpoint folder: a table bounded
+    by procedures times months, whatever the number of transactions. The
+    period's bounds are then read from that small table, so a whole-history
+    report scans the fact table once instead of once for the bounds and once
+    for the counts. Raises ``ReportError('no_active_history')`` when empty.
+    """
+    counts = monthly_counts(active_rows(transactions), ts=ts).checkpoint(eager=True)
+    row = counts.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).first()
+    if row is None or row["lo"] is None:
+        raise ReportError(NO_ACTIVE_HISTORY)
+    return Period(row["lo"], last_of_month(row["hi"])), counts
+
+
 def history_as_of(transactions: DataFrame, as_of: dt.datetime, recorded: str = "recorded_at") -> DataFrame:
     """The transactions that existed at instant ``as_of`` (recorded by then)."""
     return transactions.where(F.col(recorded) <= timestamp_ntz_lit(as_of))

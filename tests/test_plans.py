@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from monthwise.plans import jobs
+from monthwise.plans.report import monthly_history
+from monthwise.sources.tables import read_table
 from tests.plans import plan_text
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
@@ -39,10 +43,19 @@ def test_fact_scan_reads_only_needed_columns(spark, folder):
 
 
 def test_selection_narrows_the_facts_before_counting(spark, folder):
-    plan = plan_text(jobs.report_by_block(spark, folder))
-    semi = plan.index("LeftSemi")
-    first_aggregate = plan.index("HashAggregate")
-    assert semi >= 0 and first_aggregate >= 0
+    b, p, f = (read_table(spark, folder, t) for t in ("catalog_blocks", "catalog_procedures", "filings"))
+    report = monthly_history(b, p, f, start=dt.date(2019, 1, 1), end=dt.date(2020, 6, 30), block_names="Salud")
+    plan = plan_text(report)
+    tree = plan.split("\n\n")[0]
+    # In the printed tree, operators nearer the scan come later: the semi-join
+    # on the selected procedures sits below the partial count.
+    assert "LeftSemi" in tree
+    assert tree.rindex("LeftSemi") > tree.rindex("HashAggregate")
+
+
+def test_whole_history_scans_the_facts_once(spark, folder):
+    plan = plan_text(jobs.report_full_history(spark, folder))
+    assert "filings.parquet" not in plan
 
 
 def test_counts_aggregate_partially_before_the_shuffle(spark, folder):
