@@ -41,7 +41,6 @@ COMMITS_SCHEMA = T.StructType(
     [
         T.StructField("version", T.IntegerType()),
         T.StructField("batch", T.StringType()),
-        T.StructField("rows", T.LongType()),
     ]
 )
 
@@ -98,8 +97,7 @@ def merge_batch(spark: SparkSession, table: str, transactions: DataFrame, batch:
         .agg(F.sum("n").cast("bigint").alias("n"))
     )
     merged.write.mode("overwrite").parquet(_snapshot(table, version))
-    rows = spark.read.schema(COUNTS_SCHEMA).parquet(_snapshot(table, version)).count()
-    spark.createDataFrame([(version, batch, rows)], COMMITS_SCHEMA).coalesce(1).write.mode(
+    spark.createDataFrame([(version, batch)], COMMITS_SCHEMA).coalesce(1).write.mode(
         "append"
     ).parquet(f"{table}/_commits")
     return version

@@ -13,8 +13,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
 from monthwise.operators.audit import (
     count_revisions,
     hidden_by_enablement,
@@ -25,14 +23,14 @@ from monthwise.operators.catalog import active_catalog, select_names
 from monthwise.operators.counts import monthly_counts
 from monthwise.operators.filters import active_rows, within_days
 from monthwise.operators.grid import fill_months, mark_availability, month_grid
-from monthwise.operators.periods import ReportError, history_bounds, resolve_period
+from monthwise.operators.periods import history_bounds, resolve_period
 from monthwise.operators.requests import request_periods as periods_of_requests
 from monthwise.operators.requests import selection_tokens as tokens_of_requests
 from monthwise.operators.requests import validate_requests
 from monthwise.plans.incremental import load_recorded_window, read_counts
 from monthwise.plans.per_request import reports_per_request
 from monthwise.plans.report import history_as_of, history_period, monthly_history
-from monthwise.sources.storage import new_job_folder
+from monthwise.sources.storage import ensure_checkpoint_folder, new_job_folder
 from monthwise.sources.tables import (
     read_blocks,
     read_filings,
@@ -308,6 +306,7 @@ def streaming_report_refresh(spark: SparkSession, folder: str, work: str | None
 
 def report_per_request(spark: SparkSession, folder: str) -> DataFrame:
     """The report of every valid logged call, each row tagged with its request id."""
+    ensure_checkpoint_folder(spark)
     filings = read_filings(spark, folder)
     return reports_per_request(
         read_requests(spark, folder),

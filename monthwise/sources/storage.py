@@ -23,6 +23,23 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def ensure_checkpoint_folder(spark: SparkSession) -> str:
+    """The checkpoint folder, making a scratch one only for a local-mode session.
+
+    A session running with a ``local`` master (one machine, as in tests and
+    trials) that has no checkpoint folder gets a fresh temporary one. Any
+    other session must name shared storage in ``spark.checkpoint.dir``.
+    """
+    sc = spark.sparkContext
+    if not (sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+        if not sc.master.startswith("local"):
+            return shared_folder(spark)
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="monthwise-checkpoints-"))
+    return shared_folder(spark)
+
+
 def new_job_folder(spark: SparkSession, prefix: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
-    return f"{shared_folder(spark)}/{prefix}-{uuid.uuid4().hex}"
+    return f"{ensure_checkpoint_folder(spark)}/{prefix}-{uuid.uuid4().hex}"
