@@ -29,7 +29,12 @@ from monthwise.operators.requests import selection_tokens as tokens_of_requests
 from monthwise.operators.requests import validate_requests
 from monthwise.plans.incremental import load_recorded_window, read_counts
 from monthwise.plans.per_request import reports_per_request
-from monthwise.plans.report import history_as_of, history_period, monthly_history
+from monthwise.plans.report import (
+    history_as_of,
+    history_from_counts,
+    history_period,
+    monthly_history,
+)
 from monthwise.sources.storage import ensure_checkpoint_folder, new_job_folder
 from monthwise.sources.tables import (
     read_blocks,
@@ -315,3 +320,14 @@ def report_per_request(spark: SparkSession, folder: str) -> DataFrame:
         filings,
         history_period(filings),
     )
+
+
+def report_from_stored_counts(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The whole-history report rendered from a stored monthly-count table.
+
+    The table is maintained incrementally from the filings (see
+    ``incremental_monthly_counts``); the report itself reads only that table
+    and the catalogs, never the transactions.
+    """
+    counts = incremental_monthly_counts(spark, folder, table=table)
+    return history_from_counts(read_blocks(spark, folder), read_procedures(spark, folder), counts)

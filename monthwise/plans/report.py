@@ -172,3 +172,37 @@ def history_period(transactions: DataFrame, ts: str = "occurred_at") -> Period |
         return resolve_period(transactions, ts=ts)
     except ReportError:
         return None
+
+
+def history_from_counts(
+    blocks: DataFrame,
+    procedures: DataFrame,
+    counts: DataFrame,
+    *,
+    block_names: Selection = None,
+    procedure_names: Selection = None,
+    case_sensitive: bool = False,
+    marker: str = ST,
+) -> DataFrame:
+    """The whole-history report rendered from stored monthly counts.
+
+    ``counts`` is a monthly-count table (``procedure_id, month_start, n``) kept
+    current by ``monthwise.plans.incremental`` or ``monthwise.streaming``. It
+    holds every procedure, known or not, so its first and last month are the
+    whole-history period. The report then never touches the transactions: its
+    cost follows the catalog and the calendar, whatever the size of the facts.
+    """
+    row = counts.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).first()
+    if row is None or row["lo"] is None:
+        raise ReportError(NO_ACTIVE_HISTORY)
+    period = Period(row["lo"], last_of_month(row["hi"]))
+    catalog = selected_catalog(procedures, blocks, block_names, procedure_names, case_sensitive)
+    report = year_report(
+        catalog,
+        counts.select("procedure_id", "month_start", "n"),
+        period.start,
+        period.end,
+        case_sensitive=case_sensitive,
+        marker=marker,
+    )
+    return sort_report(report).select(*REPORT_COLUMNS)

@@ -119,3 +119,18 @@ def test_streaming_report_matches_the_batch_report(spark, scratch):
     assert [tuple(r) for r in read_report(spark, report).collect()] == [
         tuple(r) for r in monthly_history(b, p, everything).collect()
     ]
+
+
+def test_report_from_stored_counts_equals_the_report(spark, scratch):
+    from monthwise.plans.report import history_from_counts
+
+    blocks, procedures, filings = random_tables(12)
+    b = spark.createDataFrame(blocks, BLOCKS)
+    p = spark.createDataFrame(procedures, PROCEDURES)
+    f = spark.createDataFrame(filings, FILINGS)
+    table = f"{scratch}/counts"
+    load_recorded_window(spark, table, f, None, dt.datetime(2023, 6, 1))
+    load_recorded_window(spark, table, f, dt.datetime(2023, 6, 1), None)
+    stored = history_from_counts(b, p, read_counts(spark, table), block_names="alta|baja")
+    direct = monthly_history(b, p, f, block_names="alta|baja")
+    assert [tuple(r) for r in stored.collect()] == [tuple(r) for r in direct.collect()]
