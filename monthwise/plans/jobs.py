@@ -23,7 +23,7 @@ from monthwise.operators.catalog import active_catalog, select_names
 from monthwise.operators.counts import monthly_counts
 from monthwise.operators.filters import active_rows, within_days
 from monthwise.operators.grid import fill_months, mark_availability, month_grid
-from monthwise.operators.periods import history_bounds, resolve_period
+from monthwise.operators.periods import history_bounds, month_spine, resolve_period
 from monthwise.operators.requests import request_periods as periods_of_requests
 from monthwise.operators.requests import selection_tokens as tokens_of_requests
 from monthwise.operators.requests import validate_requests
@@ -161,6 +161,12 @@ def history_bounds_job(spark: SparkSession, folder: str) -> DataFrame:
     return history_bounds(read_filings(spark, folder))
 
 
+def month_spine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every month of the default period (whole active history), one row each."""
+    period = resolve_period(read_filings(spark, folder))
+    return month_spine(spark, period.start, period.end)
+
+
 def active_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
     """Active procedures joined to their active blocks."""
     return active_catalog(read_procedures(spark, folder), read_blocks(spark, folder))

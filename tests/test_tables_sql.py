@@ -18,6 +18,7 @@ JOBS = {
     "active_filings": jobs.active_filings,
     "day_range_filter": jobs.day_range_filter,
     "history_bounds": jobs.history_bounds_job,
+    "month_spine": jobs.month_spine_job,
     "active_catalog": jobs.active_catalog_job,
     "select_blocks": jobs.select_blocks,
     "month_grid": jobs.month_grid_job,
