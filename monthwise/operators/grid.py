@@ -24,19 +24,25 @@ def month_grid(
     end: dt.date | Column | str,
     key: str = "procedure_id",
     carry: Sequence[str] = ("enabled_on",),
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per catalog row and month from ``start``'s month to ``end``'s.
 
     Columns: ``key, month_start, month_end, report_year, report_month, carry...``.
     The months are generated per row with ``explode(sequence(...))`` rather than
-    a cartesian product, so the grid keeps the catalog's partitioning and no
-    nested-loop join is planned. ``start`` and ``end`` may be dates or columns,
-    so one grid can hold rows of different periods.
+    a cartesian product, so no nested-loop join is planned. A catalog is often
+    stored as one small file, so it is first spread by ``key`` over
+    ``partitions`` tasks (default: the session's shuffle partitions): the
+    grid, which multiplies its rows by the number of months, is then generated
+    on every core. ``start`` and ``end`` may be dates or columns, so one grid
+    can hold rows of different periods.
     """
     months = F.sequence(
         month_start(as_column(start)), month_start(as_column(end)), F.expr("INTERVAL 1 MONTH")
     )
-    grid = catalog.select(key, *carry, F.explode(months).alias("month_start"))
+    n = partitions or int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = catalog.repartition(n, key)
+    grid = spread.select(key, *carry, F.explode(months).alias("month_start"))
     return grid.select(
         key,
         "month_start",
