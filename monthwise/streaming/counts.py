@@ -12,7 +12,9 @@ partition of a batch is overwritten as a whole, so a batch that Spark replays
 after a failure rewrites the same rows instead of adding them twice. With the
 query's checkpoint, a restart resumes where the last committed batch ended:
 no row is lost or counted twice. ``read_counts`` gives the current table: for
-each key, the value of its latest batch.
+each key, the value of its latest batch. Every few batches the current counts
+are written as a snapshot, so readers never scan more than one snapshot and
+the changelog partitions written since.
 """
 
 from __future__ import annotations
@@ -55,8 +57,64 @@ def write_changes(changes: DataFrame, batch_id: int, table: str) -> None:
     )
 
 
-def read_changelog(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(CHANGELOG_SCHEMA).parquet(table)
+SNAPSHOT_SCHEMA = T.StructType([*CHANGELOG_SCHEMA.fields[:3], T.StructField("through", T.LongType())])
+
+
+def snapshot_folder(table: str) -> str:
+    """Where compacted snapshots of a changelog table are kept (a sibling folder)."""
+    return f"{table.rstrip('/')}_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, table: str, upto: int | None) -> int | None:
+    try:
+        snaps = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_folder(table))
+        if upto is not None:
+            snaps = snaps.where(F.col("through") <= upto)
+        return snaps.agg(F.max("through")).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+
+
+def read_changelog(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """The changes stored up to batch ``upto`` (all when None), as ``latest_counts`` needs them.
+
+    When a snapshot exists, its rows stand for every batch it covers (stamped
+    with the last of them), and only later changelog partitions are read: the
+    partition filter prunes the older ones, so reads stay bounded however many
+    batches the stream has run.
+    """
+    log = spark.read.schema(CHANGELOG_SCHEMA).parquet(table)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    through = _latest_snapshot(spark, table, upto)
+    if through is None:
+        return log
+    snap = (
+        spark.read.schema(SNAPSHOT_SCHEMA)
+        .parquet(snapshot_folder(table))
+        .where(F.col("through") == through)
+        .select(*KEYS, "n", F.col("through").alias("batch_id"))
+    )
+    return snap.unionByName(log.where(F.col("batch_id") > through))
+
+
+def compact(spark: SparkSession, table: str, through: int) -> None:
+    """Write the counts as of batch ``through`` as one snapshot partition.
+
+    Nothing is deleted; readers simply stop reading changelog partitions the
+    snapshot covers. Rewriting the same snapshot (a replayed batch) is
+    idempotent: its partition is overwritten as a whole.
+    """
+    current = latest_counts(read_changelog(spark, table, through))
+    (
+        current.withColumn("through", F.lit(through).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("through")
+        .parquet(snapshot_folder(table))
+    )
 
 
 def latest_counts(changelog: DataFrame) -> DataFrame:
@@ -76,16 +134,20 @@ def start_monthly_counts(
     on_batch: Callable[[DataFrame, int], None] | None = None,
     available_now: bool = True,
     query_name: str | None = None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Start the streaming count into ``table``; ``checkpoint`` makes restarts exact.
 
     ``on_batch`` runs after each micro-batch has been stored (for example to
     refresh a report from the new counts). With ``available_now`` the query
-    processes what has arrived and stops; otherwise it keeps running.
+    processes what has arrived and stops; otherwise it keeps running. Every
+    ``compact_every`` batches the counts are compacted into a snapshot.
     """
 
     def store(changes: DataFrame, batch_id: int) -> None:
         write_changes(changes, batch_id, table)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(changes.sparkSession, table, batch_id)
         if on_batch is not None:
             on_batch(changes, batch_id)
 

@@ -46,11 +46,11 @@ def refresh_years(
     marker: str = ST,
 ) -> list[int]:
     """Rewrite the report years touched by micro-batch ``batch_id``; returns them."""
-    changelog = read_changelog(spark, counts_table).where(F.col("batch_id") <= batch_id)
+    changelog = read_changelog(spark, counts_table, upto=batch_id)
     now = _bounds(latest_counts(changelog))
     if now is None:
         return []
-    before = _bounds(latest_counts(changelog.where(F.col("batch_id") < batch_id)))
+    before = _bounds(latest_counts(read_changelog(spark, counts_table, upto=batch_id - 1)))
     if before != now:
         years = list(range(now[0].year, now[1].year + 1))
     else:
@@ -82,6 +82,7 @@ def start_report_refresh(
     checkpoint: str,
     available_now: bool = True,
     case_sensitive: bool = False,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Start the stream that keeps ``report_table`` equal to the whole-history report."""
 
@@ -92,7 +93,12 @@ def start_report_refresh(
         )
 
     return start_monthly_counts(
-        filings_stream, counts_table, checkpoint, on_batch=on_batch, available_now=available_now
+        filings_stream,
+        counts_table,
+        checkpoint,
+        on_batch=on_batch,
+        available_now=available_now,
+        compact_every=compact_every,
     )
 
 

@@ -20,7 +20,7 @@ from monthwise.plans.incremental import (
 from monthwise.plans.report import monthly_history
 from monthwise.sources.tables import BLOCKS, FILINGS, PROCEDURES, read_filings_stream
 from monthwise.streaming.counts import read_counts as read_stream_counts
-from monthwise.streaming.counts import start_monthly_counts
+from monthwise.streaming.counts import snapshot_folder, start_monthly_counts
 from monthwise.streaming.report import read_report, start_report_refresh
 from tests.test_report_random import random_tables
 
@@ -83,16 +83,18 @@ def test_streaming_counts_survive_a_restart(spark, scratch):
     _write_slices(ordered[:half], src, 3)
     table, ckpt = f"{scratch}/counts", f"{scratch}/ckpt"
     stream = read_filings_stream(spark, src, max_files_per_trigger=1)
-    start_monthly_counts(stream, table, ckpt).awaitTermination()
+    start_monthly_counts(stream, table, ckpt, compact_every=2).awaitTermination()
     partial = _rows(read_stream_counts(spark, table))
     first = spark.createDataFrame(ordered[:half], FILINGS)
     assert partial == _rows(monthly_counts(active_rows(first)))
     # More files arrive, including late rows for months already counted.
     _write_slices(ordered[half:], src, 3, prefix="late")
     stream = read_filings_stream(spark, src, max_files_per_trigger=1)
-    start_monthly_counts(stream, table, ckpt).awaitTermination()
+    start_monthly_counts(stream, table, ckpt, compact_every=2).awaitTermination()
     everything = spark.createDataFrame(filings, FILINGS)
     assert _rows(read_stream_counts(spark, table)) == _rows(monthly_counts(active_rows(everything)))
+    # Compaction ran (every second batch) and readers went through the snapshot.
+    assert os.path.isdir(snapshot_folder(table))
 
 
 def test_streaming_report_matches_the_batch_report(spark, scratch):
@@ -106,7 +108,7 @@ def test_streaming_report_matches_the_batch_report(spark, scratch):
 
     def run():
         stream = read_filings_stream(spark, src, max_files_per_trigger=1)
-        start_report_refresh(spark, stream, b, p, counts, report, ckpt).awaitTermination()
+        start_report_refresh(spark, stream, b, p, counts, report, ckpt, compact_every=2).awaitTermination()
 
     run()
     seen = spark.createDataFrame(ordered[: len(ordered) // 3], FILINGS)
