@@ -25,11 +25,16 @@ from monthwise.llm.common import add_columns
 #: Texts are cut by this pattern first; tokens never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Remembered pieces and pairs per worker; beyond it the memory is emptied, results don't change.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Above every rank.
 NONE = 1 << 40
 
 
+def read_ranks(content: bytes) -> dict[bytes, int]:
+    """Tokens and their ranks, from lines of a base64 token and its rank; ranks run from 0 without gaps."""
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
+
+
 class PrefixCoder:
     """Encodes single pieces with the ranks of a vocabulary."""
 
@@ -46,8 +51,7 @@ class PrefixCoder:
 
     @classmethod
     def from_rank_file(cls, content: bytes) -> PrefixCoder:
-        """From lines of a base64 token and its rank."""
-        return cls({base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())})
+        return cls(read_ranks(content))
 
     def _edges(self, token: bytes) -> tuple[list[bytes], list[bytes]]:
         """What stands first, and what stands last, in a token while merging builds it up.
@@ -74,7 +78,7 @@ class PrefixCoder:
         Merges run by rank. The tokens stay apart if, at each point of their making, what
         touches at the border is taken up on its own side before it could merge across.
         """
-        if len(self._pairs) > REMEMBERED:
+        if len(self._pairs) > 2 * REMEMBERED:
             self._pairs.clear()
         right = self._edges(self.tokens[second])[0]
         left = self._edges(self.tokens[first])[1] if first >= 0 else [b""]
@@ -280,7 +284,7 @@ def decode_tokens(df: DataFrame, rank_file: str, tokens: str = "tokens", decoded
     packed = df.withColumn(decoded, F.col(tokens))
 
     def run(batches):
-        table = text_coder(content.value).coder.tokens
+        table = [token for token, _ in sorted(read_ranks(content.value).items(), key=lambda t: t[1])]
         for batch in batches:
             at = batch.schema.names.index(decoded)
             column = batch.column(at)

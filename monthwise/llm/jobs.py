@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm import bpe, chat, html_text, pii
+from monthwise.llm import bpe, chat, decontamination, html_text, pii, toxicity
 from monthwise.llm.common import read_table
 
 
@@ -83,3 +83,29 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         sha256(learned).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def held_out(parts: int) -> Column:
+    """Whether a document is kept from learning: the checksum of its id leaves 1."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 1
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model | None:
+    """The toxicity model, learned from labelled documents that aren't held out."""
+    labels = read_table(spark, folder, "labels").filter(~held_out(3)).select("doc_id", "toxic")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.fit(docs.join(labels, "doc_id").select(F.col("doc_id").alias("id"), "text", "toxic"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, folder), score="score")
+    return scored.select("doc_id", held_out(3).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def leaked_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that each document holds a passage of."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", (F.size("benchmark_items") > 0).alias("contaminated"), "benchmark_items")
