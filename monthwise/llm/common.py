@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,7 +60,7 @@ def add_columns(
         function = make()
         for batch in batches:
             at = next(i for i, n in enumerate(batch.schema.names) if n.lower() == source.lower())
-            sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(at)), 0).to_pylist()
+            sizes = pc.fill_null(pc.binary_length(batch.column(at)), 0).to_pylist()
             for part in slices(batch, sizes):
                 made = function(part.column(at).to_pylist())
                 columns = [part.column(i) for i, f in enumerate(part.schema) if not (replaced and i == at)]

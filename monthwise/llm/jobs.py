@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm import bpe, chat, decontamination, html_text, pii, toxicity
+from monthwise.llm import bpe, chat, decontamination, html_text, near_vectors, pii, repeats, shingle_join, suffix_tree, toxicity
 from monthwise.llm.common import read_table
 
 
@@ -109,3 +109,32 @@ def leaked_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = decontamination.find_passages(docs, read_table(spark, folder, "benchmark"))
     return found.select("doc_id", (F.size("benchmark_items") > 0).alias("contaminated"), "benchmark_items")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of each document by near-equal sets of three-word shingles."""
+    docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    linked = shingle_join.link_documents(docs, width=3, percent=90)
+    return linked.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of links of each vector, among those of its label."""
+    rows = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), "embedding", "label")
+    linked = near_vectors.link_vectors(rows)
+    return linked.select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept")
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of those that aren't held out."""
+    docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text", (~held_out(5)).alias("train"))
+    scored = suffix_tree.score_texts(docs, suffix_tree.fit(docs.filter("train")))
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without byte strings that occurred before."""
+    docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    return repeats.remove_repeats(docs).select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")

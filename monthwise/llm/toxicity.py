@@ -158,8 +158,9 @@ class Network:
                 later = here * z + w["U" + d].T @ fed_back
         return grad
 
-    def train(self, x: np.ndarray, y: np.ndarray, rounds: int = 900, size: int = 256, rate: float = 0.01) -> None:
-        """Adam over random batches of x (windows, time, INPUTS)."""
+    def train(self, x: np.ndarray, y: np.ndarray, passes: int = 20, size: int = 256, rate: float = 0.01) -> None:
+        """Adam with decaying weights over random batches of x (windows, time, INPUTS)."""
+        rounds = 100 + passes * min(len(y), TRAINING_ROWS) // size
         rng = np.random.default_rng(11)
         mean = {k: np.zeros_like(v) for k, v in self.w.items()}
         square = {k: np.zeros_like(v) for k, v in self.w.items()}
@@ -167,6 +168,7 @@ class Network:
             rows = rng.integers(0, len(y), size)
             step = rate * min(1.0, 2 * (1 - i / (rounds + 1)))
             for k, g in self.gradient(np.ascontiguousarray(x[rows].transpose(1, 2, 0)), y[rows]).items():
+                g = g + 1e-3 * self.w[k]
                 mean[k] += 0.1 * (g - mean[k])
                 square[k] += 0.01 * (g * g - square[k])
                 self.w[k] -= (step * mean[k] / (1 - 0.9**i) / (np.sqrt(square[k] / (1 - 0.99**i)) + 1e-6)).astype(np.float32)
