@@ -16,14 +16,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.llm.common import slices
 
 LENGTH = 100
 #: Bytes of the short strings that are hashed.
-SHORT = 32
+SHORT = 24
 #: Bytes of a shard that get a suffix array at once.
 PORTION = 6_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -192,21 +192,23 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(np.full(len(found[0]), i)), *(pa.array(x, pa.int32()) for x in found[1:])], names=["hash", "id", "a", "b", "times"])
 
     met = docs.select("id", "text").mapInArrow(anchors, "hash long, id long, a int, b int, times int")
-    often = met.groupBy("hash").agg(F.sum("times").alias("n")).filter("n > 1").select("hash")
-    wanted = met.join(often, "hash").groupBy("id").agg(F.collect_list(F.struct("hash", "a", "b")).alias("runs"))
+    times = F.sum("times").over(Window.partitionBy("hash"))
+    often = met.withColumn("times", times).filter("times > 1")
+    wanted = often.groupBy("id").agg(F.collect_list(F.struct("hash", "a", "b")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, [4 * len(x or "") for x in whole.column(1).to_pylist()]):
                 out = [[], [], [], []]
                 for i, text, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    data = text.encode()
-                    for r in runs:
+                    data = text.encode() if runs else b""
+                    for r in runs or ():
                         for x, v in zip(out, (r["hash"], i, r["a"], data[r["a"] : r["b"] + LENGTH]), strict=True):
                             x.append(v)
                 yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.int32()), pa.array(out[3], pa.binary())], names=["hash", "id", "a", "part"])
 
-    parts = docs.select("id", "text").join(wanted, "id").select("id", "text", "runs").mapInArrow(cut, "hash long, id long, a int, part binary")
+    # Joined as in remove_repeats, so that Spark deals out the texts once.
+    parts = docs.select("id", "text").join(wanted, "id", "left").select("id", "text", "runs").mapInArrow(cut, "hash long, id long, a int, part binary")
     dealt = parts.repartition("hash").sortWithinPartitions("hash", "id", "a")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
