@@ -62,6 +62,8 @@ DISGUISED_EMAIL = re.compile(
 SIGN_PART = re.compile(rf"(?i)(?P<at>{_AT})|(?P<dot>{_DOT})")
 #: Words that stand for the signs. A bare "at" counts only where the dot is a word too.
 AT_WORDS, DOT_WORDS = frozenset("at arroba arobase ät".split()), frozenset("dot punkt punto point".split())
+#: Last parts of host names; an address written in bare words ends with one of these.
+ENDINGS = frozenset("com org net edu gov info biz io co de fr es uk eu us ch at it nl mx ar".split())
 #: Digit names that are no articles or other everyday words; a spelled number has one at least.
 RARE_NAMES = frozenset(DIGIT_OF) - {"un", "uno", "null"}
 SPLIT = re.compile(r"[\s,.()\[\]{}<>;:-]+")
@@ -153,6 +155,8 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
     worded = not words.isdisjoint(AT_WORDS) and not words.isdisjoint(DOT_WORDS)
     if worded or ("@" in text or not words.isdisjoint(AT_WORDS)) and BRACKETED.search(lower):
         for m in DISGUISED_EMAIL.finditer(text):
+            if not BRACKETED.search(m[0].lower()) and "@" not in m[0] and re.split(r"\W+", m[0].lower())[-1] not in ENDINGS:
+                continue
             out, done = Rewritten(m.start()), 0
             for part in SIGN_PART.finditer(m[0]):
                 for i in range(done, part.start()):
