@@ -8,6 +8,7 @@ folds and pushes into the Parquet scan.
 from __future__ import annotations
 
 import datetime as dt
+from calendar import monthrange
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,8 +58,6 @@ def day_start(day: Column | dt.date | str) -> Column:
 
 def next_day_start(day: Column | dt.date | str) -> Column:
     """Midnight closing a day, i.e. the exclusive upper bound of that whole day."""
-    if isinstance(day, dt.date):
-        return date_lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
     return F.date_add(as_column(day), 1).cast("timestamp_ntz")
 
 
@@ -78,5 +77,4 @@ def first_of_month(day: dt.date) -> dt.date:
 
 
 def last_of_month(day: dt.date) -> dt.date:
-    nxt = (day.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    return nxt - dt.timedelta(days=1)
+    return day.replace(day=monthrange(day.year, day.month)[1])

@@ -15,6 +15,10 @@ A merge writes the next snapshot and then appends its commit row; readers use
 the latest committed snapshot, so a merge that dies half-way leaves the table
 as it was. Each batch carries an id, and a batch whose id is already committed
 is skipped, so rerunning a merge changes nothing. One writer at a time.
+
+A table that follows a growing folder takes its new files as batches
+(``load_new_files``): whatever arrives later is counted, late rows and re-sent
+copies included, and no file is counted twice.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from pyspark.sql import types as T
 from monthwise.functions.calendar import timestamp_ntz_lit
 from monthwise.operators.counts import monthly_counts
 from monthwise.operators.filters import active_rows
+from monthwise.sources.tables import FILINGS
 
 KEYS = ("procedure_id", "month_start")
 COUNTS_SCHEMA = T.StructType(
@@ -81,15 +86,20 @@ def batch_counts(transactions: DataFrame) -> DataFrame:
 def merge_batch(spark: SparkSession, table: str, transactions: DataFrame, batch: str) -> int:
     """Merge one batch of transactions into the table; returns the table's version.
 
+    The id must stand for these very rows: a batch whose id is committed is skipped.
+    """
+    if any(b == batch for _, b in _commits(spark, table)):
+        return current_version(spark, table)
+    return _merge(spark, table, transactions, [batch])
+
+
+def _merge(spark: SparkSession, table: str, transactions: DataFrame, batches: list[str]) -> int:
+    """Add the batches' counts to the current snapshot and commit the next one.
+
     The batch is aggregated on its own first (partial aggregation absorbs hot
-    procedures), then combined with the current snapshot by a keyed
-    aggregation. The result is written as the next snapshot, and the commit row
-    makes it visible. A batch id that is already committed is a no-op.
+    procedures), then combined with the snapshot by a keyed aggregation.
     """
-    commits = _commits(spark, table)
-    if any(b == batch for _, b in commits):
-        return max(v for v, _ in commits)
-    version = max((v for v, _ in commits), default=0) + 1
+    version = current_version(spark, table) + 1
     merged = (
         read_counts(spark, table)
         .unionByName(batch_counts(transactions))
@@ -97,12 +107,24 @@ def merge_batch(spark: SparkSession, table: str, transactions: DataFrame, batch:
         .agg(F.sum("n").cast("bigint").alias("n"))
     )
     merged.write.mode("overwrite").parquet(_snapshot(table, version))
-    spark.createDataFrame([(version, batch)], COMMITS_SCHEMA).coalesce(1).write.mode(
+    spark.createDataFrame([(version, b) for b in batches], COMMITS_SCHEMA).coalesce(1).write.mode(
         "append"
     ).parquet(f"{table}/_commits")
     return version
 
 
+def load_new_files(spark: SparkSession, table: str, source: str) -> int:
+    """Merge the Parquet files of ``source`` that the table has not counted yet.
+
+    Files are told apart by path and are never changed once written.
+    """
+    known = {b for _, b in _commits(spark, table)}
+    new = sorted(f for f in spark.read.schema(FILINGS).parquet(source).inputFiles() if f not in known)
+    if not new:
+        return current_version(spark, table)
+    return _merge(spark, table, spark.read.schema(FILINGS).parquet(*new), new)
+
+
 def recorded_between(
     transactions: DataFrame,
     since: dt.datetime | None,
@@ -116,23 +138,3 @@ def recorded_between(
     if until is not None:
         cond = cond & (F.col(recorded) < timestamp_ntz_lit(until))
     return transactions.where(cond)
-
-
-def batch_id(since: dt.datetime | None, until: dt.datetime | None) -> str:
-    """Stable id of the batch of rows recorded in ``[since, until)``."""
-    lo = since.isoformat() if since else "start"
-    hi = until.isoformat() if until else "open"
-    return f"recorded:{lo}..{hi}"
-
-
-def load_recorded_window(
-    spark: SparkSession,
-    table: str,
-    transactions: DataFrame,
-    since: dt.datetime | None,
-    until: dt.datetime | None,
-) -> int:
-    """Merge the rows recorded in ``[since, until)`` as one idempotent batch."""
-    return merge_batch(
-        spark, table, recorded_between(transactions, since, until), batch_id(since, until)
-    )

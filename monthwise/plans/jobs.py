@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthwise.operators.audit import (
     count_revisions,
@@ -27,7 +28,12 @@ from monthwise.operators.periods import history_bounds, month_spine, resolve_per
 from monthwise.operators.requests import request_periods as periods_of_requests
 from monthwise.operators.requests import selection_tokens as tokens_of_requests
 from monthwise.operators.requests import validate_requests
-from monthwise.plans.incremental import load_recorded_window, read_counts
+from monthwise.plans.incremental import (
+    load_new_files,
+    merge_batch,
+    read_counts,
+    recorded_between,
+)
 from monthwise.plans.per_request import reports_per_request
 from monthwise.plans.report import (
     history_as_of,
@@ -265,21 +271,20 @@ def incremental_monthly_counts(
     spark: SparkSession,
     folder: str,
     cutoff: dt.datetime = dt.datetime(2025, 1, 1),
-    table: str | None = None,
 ) -> DataFrame:
     """Build a stored monthly-count table from two recorded-time batches.
 
     Rows recorded before ``cutoff`` are loaded first, then everything recorded
     since is merged into the stored table; the second batch is then submitted
     again, which the table ignores because it is already committed. The result
-    equals counting the whole table at once. ``table`` defaults to a fresh folder
-    under the session's shared checkpoint folder.
+    equals counting the whole table at once. The table is a fresh folder under the
+    session's shared checkpoint folder; ``load_new_files`` keeps a lasting one.
     """
-    table = table or new_job_folder(spark, "monthly-counts")
+    table = new_job_folder(spark, "monthly-counts")
     filings = read_filings(spark, folder)
-    load_recorded_window(spark, table, filings, None, cutoff)
-    load_recorded_window(spark, table, filings, cutoff, None)
-    load_recorded_window(spark, table, filings, cutoff, None)
+    merge_batch(spark, table, recorded_between(filings, None, cutoff), "before the cutoff")
+    for _ in range(2):
+        merge_batch(spark, table, recorded_between(filings, cutoff, None), "since the cutoff")
     return read_counts(spark, table)
 
 
@@ -331,9 +336,36 @@ def report_per_request(spark: SparkSession, folder: str) -> DataFrame:
 def report_from_stored_counts(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """The whole-history report rendered from a stored monthly-count table.
 
-    The table is maintained incrementally from the filings (see
-    ``incremental_monthly_counts``); the report itself reads only that table
-    and the catalogs, never the transactions.
+    Filings files that the table has not counted yet are merged first; the report
+    itself reads only that table and the catalogs, never the transactions. ``table``
+    defaults to a fresh folder under the session's shared checkpoint folder.
+    """
+    table = table or new_job_folder(spark, "monthly-counts")
+    load_new_files(spark, table, f"{folder}/filings.parquet")
+    return history_from_counts(
+        read_blocks(spark, folder), read_procedures(spark, folder), read_counts(spark, table)
+    )
+
+
+def request_spec_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """How many valid report calls ask for the same period and selections, to size a cache.
+
+    Selections agree whatever the order, repetition, case and padding of their names.
     """
-    counts = incremental_monthly_counts(spark, folder, table=table)
-    return history_from_counts(read_blocks(spark, folder), read_procedures(spark, folder), counts)
+
+    def normal(names: str) -> Column:
+        pieces = F.transform(F.split(names, r"\|", -1), lambda piece: F.lower(F.trim(piece)))
+        return F.when(F.trim(names) != "", F.array_join(F.array_sort(F.array_distinct(pieces)), "|"))
+
+    return (
+        request_periods(spark, folder)
+        .select("request_id", "period_start", "period_end")
+        .join(read_requests(spark, folder), "request_id")
+        .groupBy(
+            "period_start",
+            "period_end",
+            normal("block_names").alias("blocks"),
+            normal("procedure_names").alias("procedures"),
+        )
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )

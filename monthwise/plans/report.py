@@ -69,13 +69,13 @@ def period_counts(
 ) -> DataFrame:
     """Monthly counts of active transactions inside the period's whole days.
 
-    When ``catalog`` is given the facts are first semi-joined to its procedure
-    ids, so a narrow selection shrinks the data before the aggregation shuffle.
+    When ``catalog`` is given, the counts of its procedures are kept. They are joined
+    after counting, so a hot procedure leaves each task as one row per month.
     """
-    facts = within_days(active_rows(transactions), period.start, period.end, ts)
+    counts = monthly_counts(within_days(active_rows(transactions), period.start, period.end, ts), ts=ts)
     if catalog is not None:
-        facts = facts.join(catalog.select("procedure_id"), "procedure_id", "left_semi")
-    return monthly_counts(facts, ts=ts)
+        counts = counts.join(catalog.select("procedure_id"), "procedure_id", "left_semi")
+    return counts
 
 
 def monthly_history(

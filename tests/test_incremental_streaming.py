@@ -13,9 +13,10 @@ from monthwise.operators.counts import monthly_counts
 from monthwise.operators.filters import active_rows
 from monthwise.plans.incremental import (
     current_version,
-    load_recorded_window,
+    load_new_files,
     merge_batch,
     read_counts,
+    recorded_between,
 )
 from monthwise.plans.report import monthly_history
 from monthwise.sources.tables import BLOCKS, FILINGS, PROCEDURES, read_filings_stream
@@ -34,12 +35,12 @@ def test_merging_batches_equals_counting_everything(spark, scratch):
     f = spark.createDataFrame(filings, FILINGS)
     table = f"{scratch}/counts"
     cut = dt.datetime(2023, 1, 1)
-    assert load_recorded_window(spark, table, f, None, cut) == 1
-    assert load_recorded_window(spark, table, f, cut, None) == 2
+    assert merge_batch(spark, table, recorded_between(f, None, cut), "before") == 1
+    assert merge_batch(spark, table, recorded_between(f, cut, None), "since") == 2
     expected = _rows(monthly_counts(active_rows(f)))
     assert _rows(read_counts(spark, table)) == expected
     # Submitting an already merged batch again changes nothing.
-    assert load_recorded_window(spark, table, f, cut, None) == 2
+    assert merge_batch(spark, table, recorded_between(f, cut, None), "since") == 2
     assert current_version(spark, table) == 2
     assert _rows(read_counts(spark, table)) == expected
 
@@ -70,6 +71,19 @@ def _write_slices(rows, folder, parts, prefix="part"):
         pq.write_table(table, f"{folder}/{prefix}-{i:04d}.parquet")
 
 
+def test_files_that_arrive_later_are_counted_once(spark, scratch):
+    _, _, filings = random_tables(11)
+    table, source = f"{scratch}/counts", f"{scratch}/filings"
+    _write_slices(filings[:-20], source, 3)
+    assert load_new_files(spark, table, source) == 1
+    # A new row, late ones and a copy of one counted before; the old files are there still.
+    _write_slices([*filings[-20:], filings[0]], source, 1, prefix="later")
+    assert load_new_files(spark, table, source) == 2
+    assert load_new_files(spark, table, source) == 2
+    everything = spark.createDataFrame([*filings, filings[0]], FILINGS)
+    assert _rows(read_counts(spark, table)) == _rows(monthly_counts(active_rows(everything)))
+
+
 def _arrival_order(filings):
     # Late rows (recorded long after they occurred) arrive in later files.
     return sorted(filings, key=lambda r: (r[3], r[0]))
@@ -131,8 +145,8 @@ def test_report_from_stored_counts_equals_the_report(spark, scratch):
     p = spark.createDataFrame(procedures, PROCEDURES)
     f = spark.createDataFrame(filings, FILINGS)
     table = f"{scratch}/counts"
-    load_recorded_window(spark, table, f, None, dt.datetime(2023, 6, 1))
-    load_recorded_window(spark, table, f, dt.datetime(2023, 6, 1), None)
+    merge_batch(spark, table, recorded_between(f, None, dt.datetime(2023, 6, 1)), "before")
+    merge_batch(spark, table, recorded_between(f, dt.datetime(2023, 6, 1), None), "since")
     stored = history_from_counts(b, p, read_counts(spark, table), block_names="alta|baja")
     direct = monthly_history(b, p, f, block_names="alta|baja")
     assert [tuple(r) for r in stored.collect()] == [tuple(r) for r in direct.collect()]

@@ -42,15 +42,14 @@ def test_fact_scan_reads_only_needed_columns(spark, folder):
     assert "ReadSchema: struct<procedure_id:bigint,occurred_at:timestamp_ntz,active:boolean>" in plan
 
 
-def test_selection_narrows_the_facts_before_counting(spark, folder):
+def test_facts_are_counted_before_a_selection_joins_them(spark, folder):
     b, p, f = (read_table(spark, folder, t) for t in ("catalog_blocks", "catalog_procedures", "filings"))
     report = monthly_history(b, p, f, start=dt.date(2019, 1, 1), end=dt.date(2020, 6, 30), block_names="Salud")
     plan = plan_text(report)
     tree = plan.split("\n\n")[0]
-    # In the printed tree, operators nearer the scan come later: the semi-join
-    # on the selected procedures sits below the partial count.
+    # In the printed tree, operators nearer the scan come later.
     assert "LeftSemi" in tree
-    assert tree.rindex("LeftSemi") > tree.rindex("HashAggregate")
+    assert tree.rindex("LeftSemi") < tree.rindex("HashAggregate")
 
 
 def test_whole_history_scans_the_facts_once(spark, folder):
