@@ -73,8 +73,8 @@ def period_counts(
     after counting, so a hot procedure leaves each task as one row per month.
     """
     counts = monthly_counts(within_days(active_rows(transactions), period.start, period.end, ts), ts=ts)
-    if catalog is not None:
-        counts = counts.join(catalog.select("procedure_id"), "procedure_id", "left_semi")
+    if catalog is not None:  # Spark would move a semi-join below the count
+        counts = counts.join(catalog.select("procedure_id").distinct(), "procedure_id")
     return counts
 
 

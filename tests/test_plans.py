@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -47,9 +48,9 @@ def test_facts_are_counted_before_a_selection_joins_them(spark, folder):
     report = monthly_history(b, p, f, start=dt.date(2019, 1, 1), end=dt.date(2020, 6, 30), block_names="Salud")
     plan = plan_text(report)
     tree = plan.split("\n\n")[0]
-    # In the printed tree, operators nearer the scan come later.
-    assert "LeftSemi" in tree
-    assert tree.rindex("LeftSemi") < tree.rindex("HashAggregate")
+    child = r" \(\d+\)\n[ :+-]*"
+    assert re.search(f"HashAggregate{child}Project{child}Filter{child}Scan parquet", tree)
+    assert "LeftSemi" not in tree
 
 
 def test_whole_history_scans_the_facts_once(spark, folder):
