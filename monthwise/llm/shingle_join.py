@@ -51,6 +51,8 @@ class Rule:
     """What a similarity of `percent` in a hundred means for sizes and differences."""
 
     def __init__(self, percent: int) -> None:
+        if not 80 <= percent <= 99:  # below, the parts would hold less than a shingle or two
+            raise ValueError(f"a similarity of 80 to 99 in a hundred is needed, not {percent}")
         self.percent = percent
         self.step = -math.log(percent / 100) * 1.01  # linked sizes are at most one band apart
 
@@ -60,21 +62,26 @@ class Rule:
     def differences(self, band: int) -> int:
         """Most shingles that only one of two linked sets has, both of this band or the one below."""
         largest = math.ceil(math.exp((band + 1) * self.step))
-        return int((100 - self.percent) * 2 * largest / (100 + self.percent)) if self.percent < 100 else 0
+        return int((100 - self.percent) * 2 * largest / (100 + self.percent))
+
+    def parts(self, band: int) -> int:
+        """Parts to cut sets of this band into: one more than differ, and more than are likely empty."""
+        most, smallest = self.differences(band), math.exp((band - 1) * self.step)
+        return most + 1 + math.ceil(1.5 * most * math.exp(-smallest / (1.15 * most + 1)))
 
     def keys(self, found: np.ndarray) -> np.ndarray:
         """Hashes of the parts of a set, for its band and the next."""
         own, out = self.band(len(found)), []
         for band in (own, own + 1):
             most = self.differences(band)
-            parts = most + 1 + -(-most // 50)
+            parts = self.parts(band)
             turned, seed = found, 0
             while True:
                 part = ((turned >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
                 starts = np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1)))
                 sums = np.add.reduceat(mixed(turned), starts)
                 out.append(mixed(sums + part[starts] * ODD + np.uint64(band * 1024 + seed)))
-                if parts - len(starts) < parts - most:  # of the parts that agree, one isn't empty
+                if len(starts) > most:  # of the parts that agree, one isn't empty
                     break
                 seed += 1
                 turned = np.sort(mixed(found + np.uint64(seed)))

@@ -48,6 +48,19 @@ def test_shingle_join_equals_comparing_all_pairs(spark):
     assert found == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, expected, strict=True))}
 
 
+def test_linked_sets_share_a_part_at_any_size():
+    rng = np.random.default_rng(9)
+    for percent in (80, 90, 95):
+        rule = shingle_join.Rule(percent)
+        for size in (1, 2, 3, 5, 9, 20, 100, 1000, 20_000):
+            for _ in range(20 if size < 1000 else 2):
+                one = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+                gone = int(size * (100 - percent) / (100 + percent))  # as many new ones come
+                other = np.unique(np.concatenate([one[gone:], rng.integers(0, 1 << 63, gone).astype(np.uint64)]))
+                assert rule.linked(len(np.intersect1d(one, other)), len(one) + len(other))
+                assert len(np.intersect1d(rule.keys(one), rule.keys(other)))
+
+
 def test_repeats_equal_a_search_of_all_strings(spark):
     rng = random.Random(4)
     shared = ["".join(rng.choices("abcdefg ", k=180)) for _ in range(3)]
