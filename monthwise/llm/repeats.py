@@ -138,8 +138,21 @@ class Shard:
         self.hash: int | None = None
         self.seen = np.empty(0, f"S{LENGTH + 1}")  # of the hash that the last portion ended with
 
-    def repeated(self, hashes: np.ndarray, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """For each row, which of its strings occurred before."""
+    def repeated(self, hashes: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row, start, end) of the runs of strings that occurred before.
+
+        A row equal to an earlier one repeats as a whole; only the first of its kind is searched.
+        """
+        known: dict[bytes, int] = {}
+        origin = np.array([known.setdefault(t, i) for i, t in enumerate(texts)])
+        fresh = np.flatnonzero(origin == np.arange(len(texts)))
+        copies = np.flatnonzero(origin != np.arange(len(texts)))
+        row, start, end = self._search(hashes[fresh], [texts[i] for i in fresh])
+        whole = np.array([len(texts[i]) for i in copies], np.int64) - LENGTH + 1
+        return np.append(fresh[row], copies), np.append(start, np.zeros_like(whole)), np.append(end, whole)
+
+    def _search(self, hashes: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for rows that all differ."""
         data = np.frombuffer(b"".join(texts), np.uint8)
         sizes = np.array([len(t) for t in texts])
         starts = np.append(0, np.cumsum(sizes)[:-1])
@@ -155,7 +168,10 @@ class Shard:
         again = np.zeros(len(data), bool)
         again[at] = at > first[class_]
         self._merge(hashes, data, starts, sizes, again, complete)
-        return (again[a : a + n - LENGTH + 1] for a, n in zip(starts, sizes, strict=True))
+        # A row's last positions have no complete string, so no run goes on into the next row.
+        edges = np.flatnonzero(np.diff(again, prepend=False, append=False))
+        row = np.searchsorted(starts, edges[::2], side="right") - 1
+        return row, edges[::2] - starts[row], edges[1::2] - starts[row]
 
     def _merge(self, hashes, data, starts, sizes, again, complete) -> None:
         """Look up strings of the first hash among those seen; remember those of the last."""
@@ -216,14 +232,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         for whole in batches:
             for batch in _portions(whole):
                 hashes, ids, a = (batch.column(i).to_numpy() for i in range(3))
-                out = [[], [], []]
-                for i, start, again in zip(ids.tolist(), a.tolist(), shard.repeated(hashes, batch.column(3).to_pylist()), strict=True):
-                    edges = np.flatnonzero(np.diff(again, prepend=False, append=False))
-                    for x, y in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-                        out[0].append(i)
-                        out[1].append(start + x)
-                        out[2].append(start + y - 1 + LENGTH)
-                yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int32()), pa.array(out[2], pa.int32())], names=["id", "start", "end"])
+                row, start, end = shard.repeated(hashes, batch.column(3).to_pylist())
+                spans = (pa.array((a[row] + x).astype(np.int32)) for x in (start, end - 1 + LENGTH))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[row]), *spans], names=["id", "start", "end"])
 
     return dealt.mapInArrow(search, "id long, start int, end int")
 

@@ -83,8 +83,16 @@ def test_repeats_equal_a_search_of_all_strings(spark):
 def test_portions_of_a_shard_know_the_earlier_ones():
     text = bytes(range(1, 140))
     shard = repeats.Shard()
-    assert not next(iter(shard.repeated(np.array([5]), [text]))).any()
-    assert next(iter(shard.repeated(np.array([5]), [text]))).all()
+    whole = len(text) - repeats.LENGTH + 1
+
+    def found(texts):
+        return sorted(zip(*(x.tolist() for x in shard.repeated(np.full(len(texts), 5), texts)), strict=True))
+
+    assert found([text]) == []
+    assert found([text]) == [(0, 0, whole)]
+    # Equal rows between others: all but the first repeat as a whole.
+    other = bytes(range(250, 100, -1))
+    assert found([other, text, other, other + text]) == [(1, 0, whole), (2, 0, 51), (3, 0, 51), (3, 150, 150 + whole)]
 
 
 def test_near_vectors_link_within_labels(spark):
