@@ -177,13 +177,10 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def find_all(text: str) -> list[tuple[str, int, int, bool]]:
-    """All spans by start, then kind; a disguised one never touches a plain one of its kind."""
-    plain = plain_spans(text)
-    taken = [(k, a, b) for a, k, b in plain]
-    spans = [(a, k, b, False) for a, k, b in plain]
-    for a, k, b in sorted(set(disguised_spans(text))):
-        if not any(k == kk and a < bb and aa < b for kk, aa, bb in taken):
-            taken.append((k, a, b))
+    """All spans by start, then kind; a disguised one never lies within another of its kind, but may hold or overlap it."""
+    spans = [(a, k, b, False) for a, k, b in plain_spans(text)]
+    for a, k, b in sorted(set(disguised_spans(text)), key=lambda s: (s[0] - s[2], s)):
+        if not any(k == kk and aa <= a and b <= bb for aa, kk, bb, _ in spans):
             spans.append((a, k, b, True))
     return [(KINDS[k], a, b, hidden) for a, k, b, hidden in sorted(spans)]
 

@@ -57,6 +57,15 @@ def test_personal_data_in_plain_and_disguised_writing():
         assert pii.find_all(clean) == []
 
 
+def test_disguised_address_is_found_whole_around_a_plain_one(spark):
+    # Made-up addresses; the first has a Cyrillic letter, the second an invisible character.
+    texts = ["to john.smіth@example.com now", "to john.sm\u200bith@example.com now"]
+    for text in texts:
+        assert (text[3:-4], True) in [(text[a:b], hidden) for _, a, b, hidden in pii.find_all(text)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r.text for r in pii.redact(docs).collect()] == ["to [EMAIL] now"] * 2
+
+
 def test_redaction_keeps_columns_and_nulls(spark):
     docs = spark.createDataFrame([(1, "mail x@y.zz now", "k"), (2, None, "k")], "id long, text string, spans string")
     assert [tuple(r) for r in pii.redact(docs).orderBy("id").collect()] == [(1, "mail [EMAIL] now", "k"), (2, None, "k")]
