@@ -1,8 +1,8 @@
 """Personal data in plain and disguised writing, as spans of the source text.
 
 Plain identifiers are found in the text itself. Disguised ones are found after rewriting:
-look-alike letters and wide digits become plain ones, spelled digits become digits and
-"at" / "dot" become their signs. Each rewriting keeps, for every character it writes, the
+look-alike letters and wide digits become plain ones, and in the result spelled digits become
+digits and "at" / "dot" become their signs. Each rewriting keeps, for every character it writes, the
 source characters it stands for, so what is found maps back to the source.
 """
 
@@ -122,12 +122,15 @@ class Rewritten:
             yield self.spans[a][0], kind, self.spans[b - 1][1]
 
 
+INVISIBLE = frozenset("\u200b\u200c\u200d\u2060\ufeff\u00ad")
+
+
 def _plain_letter(c: str) -> str:
     if c < "\x80":
         return c
     if (known := LOOKALIKES.get(c.lower())) is not None:
         return known
-    if c in "​‌‍⁠﻿­":
+    if c in INVISIBLE:
         return ""
     if unicodedata.category(c) == "Nd":
         return str(unicodedata.digit(c))
@@ -135,21 +138,22 @@ def _plain_letter(c: str) -> str:
     return plain if len(plain) == 1 and plain < "\x80" else c
 
 
+class PlainLetters(dict):
+    """Code points and the plain characters they look like, filled as they are met."""
+
+    def __missing__(self, code: int) -> str:
+        self[code] = _plain_letter(chr(code))
+        return self[code]
+
+
+PLAIN = PlainLetters()
 #: Characters that a disguise may use: invisible ones, Greek to Armenian, other digits, wide forms.
 ODD = re.compile(r"[­Ͱ-֏٠-٩۰-۹०-९​-‍⁠﻿！-～\U0001d400-\U0001d7ff]")
 FIELD = re.compile(r"[^\n]+")
 
 
-def disguised_spans(text: str) -> list[tuple[int, int, int]]:
-    """Identifiers that show only after rewriting, as (start, index of kind, end) in the source."""
-    found: list[tuple[int, int, int]] = []
-    if not text.isascii() and ODD.search(text):
-        for line in FIELD.finditer(text):
-            if ODD.search(line[0]) and re.search(r"[@＠+＋.．]|\d", line[0]):
-                out = Rewritten(line.start())
-                for i, c in enumerate(line[0]):
-                    out.put(_plain_letter(c), i, i + 1)
-                found += out.found()
+def _worded_spans(text: str) -> Iterator[tuple[int, int, int]]:
+    """Identifiers whose signs or digits are written as words."""
     lower = text.lower()
     words = set(SPLIT.split(lower))
     worded = not words.isdisjoint(AT_WORDS) and not words.isdisjoint(DOT_WORDS)
@@ -165,14 +169,26 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
                 done = part.end()
             for i in range(done, len(m[0])):
                 out.put(m[0][i], i, i + 1)
-            found += out.found()
+            yield from out.found()
     for m in SPELLED_RUN.finditer(text) if not words.isdisjoint(RARE_NAMES) else ():
         out = Rewritten(m.start())
         for part in SPELLED_PART.finditer(m[0]):
             kind = part.lastgroup
             written = {"digit": DIGIT_OF.get(part[0].lower(), ""), "plus": "+", "dot": ".", "gap": "", "plain": part[0]}[kind]
             out.put(written, part.start(), part.end())
-        found += out.found()
+        yield from out.found()
+
+
+def disguised_spans(text: str) -> list[tuple[int, int, int]]:
+    """Identifiers that show only after rewriting, as (start, index of kind, end) in the source.
+
+    Words for signs and digits are looked for in the source and again once its letters are plain.
+    """
+    found = list(_worded_spans(text))
+    if not text.isascii() and ODD.search(text):
+        plain = FIELD.sub(lambda line: line[0].translate(PLAIN) if ODD.search(line[0]) else line[0], text)
+        source = range(len(text)) if len(plain) == len(text) else [i for i, c in enumerate(text) if c not in INVISIBLE]
+        found += [(source[a], kind, source[b - 1] + 1) for a, kind, b in (*plain_spans(plain), *_worded_spans(plain))]
     return found
 
 

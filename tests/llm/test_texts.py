@@ -66,6 +66,16 @@ def test_disguised_address_is_found_whole_around_a_plain_one(spark):
     assert [r.text for r in pii.redact(docs).collect()] == ["to [EMAIL] now"] * 2
 
 
+def test_disguises_may_be_mixed():
+    # Made-up addresses and numbers with Cyrillic letters, wide brackets and invisible characters.
+    for text, kind in [
+        ("аnna (at) exаmple (dot) com", "email"),
+        ("anna（at）exam\u200bple（dot）com", "email"),
+        ("plus one twо three fоur five six seven eight nine zero", "phone"),
+    ]:
+        assert pii.find_all(f"é {text}, ok") == [(kind, 2, 2 + len(text), True)]
+
+
 def test_redaction_keeps_columns_and_nulls(spark):
     docs = spark.createDataFrame([(1, "mail x@y.zz now", "k"), (2, None, "k")], "id long, text string, spans string")
     assert [tuple(r) for r in pii.redact(docs).orderBy("id").collect()] == [(1, "mail [EMAIL] now", "k"), (2, None, "k")]
