@@ -1,9 +1,10 @@
 """Main text of web pages by composite text density.
 
 Every element gets the characters it holds per tag, weighed down by its share of link text.
-The element whose children have the largest sum of such densities is the core of the page;
-it grows to its parents as long as they are as dense as the thinnest element between the
-core and the body, and always to the article it lies in.
+The element whose children have the largest sum of such densities is the core of the page.
+What lies around it, up to the article or else to the body, belongs to the text where it is
+as dense as the thinnest element between the core and the root; within an article, all but
+thin parts made of links does.
 """
 
 from __future__ import annotations
@@ -143,27 +144,42 @@ class Page:
                 c, lc, t, lt = chars[i], links[i] or 1, tags[i] or 1, link_tags[i] or 1
                 base = math.log(c * links[i] / max(1, c - links[i]) + share * c + math.e)
                 density[i] = c / t * max(0.0, math.log(c * t / (lc * lt) + 1) / base)
-                sums[self.parent[i]] += density[i]
-        best = max(range(n), key=lambda i: (sums[i] or density[i], -i))
-        path = [best]
+                if self.tag[i] not in INLINE:
+                    sums[self.parent[i]] += density[i]
+        weight = [0.0 if self.tag[i] in INLINE else sums[i] or density[i] for i in range(n)]
+        core = list(range(n))  # the heaviest element within each
+        for i in range(n - 1, 0, -1):
+            p = self.parent[i]
+            if (weight[core[i]], -core[i]) > (weight[core[p]], -core[p]):
+                core[p] = core[i]
+        path = [core[0]]
         while self.parent[path[-1]] > 0:
             path.append(self.parent[path[-1]])
-        inner = [i for i in path if self.tag[i] not in ("html", "body")]
-        threshold = min((density[i] for i in inner), default=0.0)
-        while (p := self.parent[best]) > 0 and self.tag[p] not in ("html", "body") and density[p] >= threshold:
-            best = p
-        best = next((i for i in reversed(path) if self.tag[i] in WHOLE), best)
-        inside = [False] * n
-        blocks, held = [], []
-        for i in range(n):
-            inside[i] = i == best or i > 0 and inside[self.parent[i]]
-        for e, text in self.texts:
-            if text and inside[e]:
+        threshold = min(density[i] for i in path)
+        declared = next((i for i in reversed(path) if self.tag[i] in WHOLE), None)
+        top = next((i for i in reversed(path) if self.tag[i] not in ("html", "body")), path[0]) if declared is None else declared
+        dense, kept = [False] * n, [False] * n
+        for i in range(top, n):
+            prose = declared is not None and 2 * links[i] <= chars[i]
+            dense[i] = i == top or dense[self.parent[i]] and (prose or density[i] >= threshold)
+            if dense[i]:
+                kept[core[i]] = True
+        for i in range(top + 1, n):
+            kept[i] = kept[i] or kept[self.parent[i]]
+        around = kept[:]  # elements that hold kept ones, and the words in their own text
+        for i in range(n - 1, top, -1):
+            around[self.parent[i]] |= around[i]
+        for i in range(top + 1, n):
+            around[i] = around[i] or self.tag[i] in INLINE and around[self.parent[i]]
+        blocks, held, loose = [], [], 0
+        for e, text in [*self.texts, (0, "")]:
+            if text and around[e]:
                 held.append(text)
+                loose += 0 if kept[e] else len(text.strip()) * (1 if linked[e] else -1)
             elif not text and held:
-                blocks.append(" ".join("".join(held).split()))
-                held = []
-        blocks.append(" ".join("".join(held).split()))
+                if loose <= 0:  # a row of links beside the kept elements is a menu
+                    blocks.append(" ".join("".join(held).split()))
+                held, loose = [], 0
         return "\n".join(filter(None, blocks))
 
 

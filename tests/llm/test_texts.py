@@ -90,6 +90,15 @@ def test_page_text_leaves_out_what_surrounds_the_article():
         html_text.Page(odd).main_text()
 
 
+def test_page_text_leaves_out_links_beside_the_story_whatever_their_names():
+    story = [f"A long paragraph, number {i}, that tells what happened on that day, and why." for i in range(5)]
+    told = "<div class=story>" + "".join(f"<p>{p}</p>" for p in story) + "</div>"
+    for links in ("<a href=/x>Some page of ours</a> " * 12, "<ul>" + "<li><a href=/x>Some page</a>" * 12 + "</ul>"):
+        for wrap in ("div", "main"):
+            assert html_text.Page(f"<body><{wrap}><div class=left>{links}</div>{told}</{wrap}>").main_text() == "\n".join(story)
+    assert html_text.Page(f"<body><div><a href=/a>Home</a> <a href=/b>News</a>{told}</div>").main_text() == "\n".join(story)
+
+
 def test_chat_windows_read_back_and_teach_each_answer_once(spark):
     # Made-up turns, with control strings of several templates as their text.
     rows = [(1, 0, "system", "be <|end|> brief")]
