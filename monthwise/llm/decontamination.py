@@ -17,10 +17,13 @@ from monthwise.llm.common import add_columns
 Q = 8
 #: Bytes for each edit allowed.
 PER_EDIT = 12
-#: Passages are looked for in parts of at most this many bytes, so that half a passage is found too.
+#: Passages are looked for in parts of at most this many bytes.
 PART = 160
+#: An excerpt is found if it has half the bytes of its passage, but at least the first number; the second
+#: always suffices. Shorter ones are everyday phrases.
+EXCERPT = 64, 80
 #: Bytes of passages compared at once; more go through in further passes.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 BITS = 22
 
 
@@ -65,6 +68,18 @@ def edits_within(part: bytes, text: bytes, most: int) -> bool:
     return True
 
 
+def cut(data: bytes) -> list[bytes]:
+    """A passage in parts side by side, and in windows so close that each excerpt to be found holds one whole."""
+    n = max(1, -(-len(data) // PART))
+    parts = [data[i * len(data) // n : (i + 1) * len(data) // n] for i in range(n)]
+    least = min(max(EXCERPT[0], len(data) // 2), EXCERPT[1])
+    if len(data) > least:
+        step = least // 4
+        width = least - step
+        parts += [data[i : i + width] for i in (*range(0, len(data) - width, step), len(data) - width)]
+    return [part for part in parts if len(part) >= Q]
+
+
 class Passages:
     """An index of benchmark passages."""
 
@@ -72,13 +87,9 @@ class Passages:
         self.parts: list[bytes] = []
         self.items: list[int] = []
         for item, text in items:
-            data = normal(text)
-            n = max(1, -(-len(data) // PART))
-            for i in range(n):
-                part = data[i * len(data) // n : (i + 1) * len(data) // n]
-                if len(part) >= Q:
-                    self.parts.append(part)
-                    self.items.append(item)
+            parts = cut(normal(text))
+            self.parts += parts
+            self.items += [item] * len(parts)
         sizes = np.array([len(p) for p in self.parts], np.int64)
         self.edits = np.minimum(sizes // PER_EDIT, (sizes - Q) // Q)
         self.least = sizes - Q + 1 - self.edits * Q
@@ -87,7 +98,7 @@ class Passages:
         part = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
         place = np.concatenate([np.arange(len(c)) for c in codes]) if codes else part
         order = np.argsort(code, kind="stable")
-        self.part, self.place = part[order], place[order]
+        self.part, self.place = part[order].astype(np.int32), place[order].astype(np.int32)
         self.codes, self.first, self.count = np.unique(code[order], return_index=True, return_counts=True)
         self.known = np.zeros(1 << BITS, bool)
         self.known[_hashed(code)] = True
@@ -107,7 +118,7 @@ class Passages:
         if not len(at) or n.sum() < self.least.min():
             return []
         entry = np.repeat(self.first[slot] - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
-        part = self.part[entry]
+        part = self.part[entry].astype(np.int64)
         diagonal = np.repeat(at, n) - self.place[entry] + PART
         half = np.maximum(1, self.edits[part])
         found = set()
@@ -129,7 +140,8 @@ class Passages:
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", found: str = "benchmark_items") -> DataFrame:
     """Add the sorted ids of benchmark items (item_id, text) that each whole text holds a part of.
 
-    A part counts when at most one in PER_EDIT of its bytes is changed. The benchmark is sent to the
+    A part is the whole item or an excerpt as long as EXCERPT says, with at most about one in PER_EDIT
+    of its bytes changed. The benchmark is sent to the
     tasks in blocks of bounded size. Items under 8 bytes, null items and null texts match nothing.
     """
     items = benchmark.select("item_id", "text").filter("item_id is not null and text is not null")

@@ -121,3 +121,14 @@ def test_passages_are_found_with_a_few_edits():
     assert passages.find("before " * 50 + edited + " after" * 50) == [7]
     assert passages.find(item) == [7]
     assert [passages.find(t) for t in (None, "", "the quick brown fox", "short " * 40)] == [[]] * 4
+
+
+def test_excerpts_are_found_wherever_they_begin():
+    rng = random.Random(3)
+    for size in (130, 160, 240, 900):
+        item = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=size))
+        passages = decontamination.Passages([(7, item)])
+        least = min(size // 2, 80)
+        for start in range(size - least + 1):
+            assert passages.find(f"before {item[start : start + least]} after") == [7]
+        assert passages.find(f"before {item[20:50]} after") == []
