@@ -24,10 +24,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that of the smallest id, of each group with near-equal five-word shingles."""
-    classes = shingle_join.link_documents(docs.select(F.col("doc_id").alias("id"), "text"))
-    kept = classes.filter("id = component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document, that of the smallest id, of each group with near-equal five-word shingles.
+
+    Rows are told apart by a stored number, as ids may be null or repeated; a null id comes last.
+    """
+    place = new_job_folder(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(place)
+    numbered = spark.read.parquet(place)
+    classes = shingle_join.link_documents(numbered.select(F.col("_row").alias("id"), "text")).withColumnRenamed("id", "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = numbered.select("_row", "doc_id").join(classes, "_row").groupBy("component").agg(F.min(order).alias("first"))
+    return numbered.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

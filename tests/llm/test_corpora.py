@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from monthwise.llm import near_vectors, repeats, shingle_join, suffix_tree, toxicity
 from monthwise.llm.components import connected
 
@@ -48,6 +49,13 @@ def test_shingle_join_equals_comparing_all_pairs(spark):
     assert found == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, expected, strict=True))}
 
 
+def test_near_duplicates_with_null_and_repeated_ids_leave_one_row(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    docs = spark.createDataFrame([(None, a), (5, b), (5, b), (None, c), (7, c), (3, c + " end"), (None, None)], "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, left)) == Counter([(None, a), (5, b), (3, c + " end"), (None, None)])
+
+
 def test_linked_sets_share_a_part_at_any_size():
     rng = np.random.default_rng(9)
     for percent in (80, 90, 95):
