@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm import bpe, chat, decontamination, html_text, near_vectors, pii, repeats, shingle_join, suffix_tree, toxicity
+from monthwise.llm import bpe, chat, decontamination, html_text, near_vectors, pii, repeats, shingle_join, suffix_tree, token_counts, toxicity
 from monthwise.llm.common import read_table
+from monthwise.sources.storage import new_job_folder
 
 
 def rank_file() -> str:
@@ -138,3 +139,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without byte strings that occurred before."""
     docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
     return repeats.remove_repeats(docs).select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def document_token_counts(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
+    """Number of tokens of each document, and whether it exceeds a context of 4,096.
+
+    `cache` keeps counts for later runs; by default it is a new folder under the session's checkpoint folder.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = token_counts.count_tokens(docs, tokenizer, cache or new_job_folder(spark, "token-counts"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
