@@ -95,15 +95,16 @@ def ranked_scores(anchors: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _in_tiles(anchors: DataFrame, rows: DataFrame, same_label: bool, find: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
     """Run `find` on every block of anchors with every block of rows, of the anchors' label alone or of all."""
-    group = F.col("label") if same_label else F.lit(0)
-
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(group.alias("group")).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
-
-    cuts = broadcast_if_small(blocks(anchors, "of_anchors").join(blocks(rows, "of_rows"), "group"))
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK).cast("int")
+    if same_label:
+        of_anchors, of_rows = (side.groupBy(F.col("label").alias("group")).agg(blocks.alias(name)) for side, name in ((anchors, "of_anchors"), (rows, "of_rows")))
+        cuts = broadcast_if_small(of_anchors.join(of_rows, "group"))
+    else:
+        cuts = {"group": F.lit(0)} | {name: F.lit(side.agg(blocks).first()[0]) for side, name in ((anchors, "of_anchors"), (rows, "of_rows"))}
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = side.withColumn("group", group).join(cuts, "group").withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)).cast("int"))
+        placed = side.withColumn("group", F.col("label")).join(cuts, "group") if same_label else side.withColumns(cuts)
+        placed = placed.withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)).cast("int"))
         placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         return placed.toDF(*placed.columns).groupBy("group", "of_anchors", "of_rows")  # new columns: both sides are from one table
 
