@@ -2,6 +2,7 @@
 
 from monthwise.functions.calendar import (
     MONTH_COLUMNS,
+    MONTH_HEADINGS_ES,
     date_lit,
     day_start,
     first_of_month,
@@ -24,6 +25,7 @@ from monthwise.functions.names import (
 
 __all__ = [
     "MONTH_COLUMNS",
+    "MONTH_HEADINGS_ES",
     "date_lit",
     "day_start",
     "first_of_month",

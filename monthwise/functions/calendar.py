@@ -19,6 +19,12 @@ MONTH_COLUMNS = (
     "jul", "aug", "sep", "oct", "nov", "dec",
 )
 
+# The same columns under the headings that the Spanish dashboard shows.
+MONTH_HEADINGS_ES = (
+    "ENE", "FEB", "MAR", "ABR", "MAY", "JUN",
+    "JUL", "AGO", "SEP", "OCT", "NOV", "DIC",
+)
+
 
 def date_lit(day: dt.date | None) -> Column:
     """A date literal for any year 1-9999 (built from ISO text, folded by Catalyst)."""

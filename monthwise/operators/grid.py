@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.calendar import as_column, month_end, month_start
+from monthwise.functions.calendar import as_column, date_lit, month_end, month_start
 
 ST = "ST"
 
@@ -99,3 +99,24 @@ def mark_availability(
     ).withColumn(
         "value", F.when(hidden, F.lit(0)).otherwise(F.col(measure)).cast("bigint")
     )
+
+
+def range_cells(catalog: DataFrame, counts: DataFrame, start: dt.date, end: dt.date, marker: str = ST) -> DataFrame:
+    """The cells behind a report of the days ``start`` .. ``end``, one per catalog row and month.
+
+    Every month of the years that the range touches has a row with the catalog's
+    columns, ``report_year``, ``report_month``, ``cell`` and ``value``; outside
+    the range the last two are null. ``counts`` are those of the range.
+    """
+    carried = [c for c in catalog.columns if c != "procedure_id"]
+    grid = month_grid(catalog, start.replace(month=1, day=1), end.replace(month=12, day=31), carry=carried)
+    cells = mark_availability(fill_months(grid, counts), marker=marker)
+    inside = F.col("month_start").between(month_start(date_lit(start)), date_lit(end))
+    return cells.select(
+        "procedure_id",
+        *carried,
+        "report_year",
+        "report_month",
+        F.when(inside, F.col("cell")).alias("cell"),
+        F.when(inside, F.col("value")).alias("value"),
+    )

@@ -6,15 +6,10 @@ that grows with the catalog and the calendar, not with the transactions) are
 stored once and every later batch of newly recorded transactions is merged
 in: existing procedure-months gain the batch's counts, new ones are inserted.
 
-Layout of a table folder::
-
-    <table>/v00000001/ ...   full snapshots of (procedure_id, month_start, n)
-    <table>/_commits/  ...   one small Parquet file per commit: version, batch
-
-A merge writes the next snapshot and then appends its commit row; readers use
-the latest committed snapshot, so a merge that dies half-way leaves the table
-as it was. Each batch carries an id, and a batch whose id is already committed
-is skipped, so rerunning a merge changes nothing. One writer at a time.
+The table is stored by month (``monthwise.sources.parts``). A merge reads and
+rewrites only the months that its batch has transactions in, and readers see all
+of a merge or nothing of it. Each batch carries an id, and a batch whose id is
+already committed is skipped, so rerunning a merge changes nothing.
 
 A table that follows a growing folder takes its new files as batches
 (``load_new_files``): whatever arrives later is counted, late rows and re-sent
@@ -24,6 +19,7 @@ copies included, and no file is counted twice.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +28,7 @@ from pyspark.sql import types as T
 from monthwise.functions.calendar import timestamp_ntz_lit
 from monthwise.operators.counts import monthly_counts
 from monthwise.operators.filters import active_rows
+from monthwise.sources.parts import commit_parts, current_version, read_log, read_parts
 from monthwise.sources.tables import FILINGS
 
 KEYS = ("procedure_id", "month_start")
@@ -42,40 +39,11 @@ COUNTS_SCHEMA = T.StructType(
         T.StructField("n", T.LongType()),
     ]
 )
-COMMITS_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.IntegerType()),
-        T.StructField("batch", T.StringType()),
-    ]
-)
-
-
-def _commits(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    """Committed (version, batch) pairs; the commit log is tiny metadata."""
-    try:
-        log = spark.read.schema(COMMITS_SCHEMA).parquet(f"{table}/_commits")
-        return [(r.version, r.batch) for r in log.select("version", "batch").collect()]
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
-
-
-def _snapshot(table: str, version: int) -> str:
-    return f"{table}/v{version:08d}"
-
-
-def current_version(spark: SparkSession, table: str) -> int:
-    """The latest committed version, 0 for a table with no commit yet."""
-    return max((v for v, _ in _commits(spark, table)), default=0)
 
 
 def read_counts(spark: SparkSession, table: str) -> DataFrame:
     """The table as of its latest commit: ``procedure_id, month_start, n``."""
-    version = current_version(spark, table)
-    if version == 0:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.schema(COUNTS_SCHEMA).parquet(_snapshot(table, version))
+    return read_parts(spark, table, COUNTS_SCHEMA, "month_start")
 
 
 def batch_counts(transactions: DataFrame) -> DataFrame:
@@ -88,29 +56,22 @@ def merge_batch(spark: SparkSession, table: str, transactions: DataFrame, batch:
 
     The id must stand for these very rows: a batch whose id is committed is skipped.
     """
-    if any(b == batch for _, b in _commits(spark, table)):
+    if not read_log(spark, table).where(F.col("batch") == batch).isEmpty():
         return current_version(spark, table)
     return _merge(spark, table, transactions, [batch])
 
 
-def _merge(spark: SparkSession, table: str, transactions: DataFrame, batches: list[str]) -> int:
-    """Add the batches' counts to the current snapshot and commit the next one.
+def _merge(spark: SparkSession, table: str, transactions: DataFrame, batches: Iterable[str]) -> int:
+    """Add the batches' counts to the months they touch and commit these.
 
     The batch is aggregated on its own first (partial aggregation absorbs hot
-    procedures), then combined with the snapshot by a keyed aggregation.
+    procedures) and kept, as its months decide what is read of the table.
     """
-    version = current_version(spark, table) + 1
-    merged = (
-        read_counts(spark, table)
-        .unionByName(batch_counts(transactions))
-        .groupBy(*KEYS)
-        .agg(F.sum("n").cast("bigint").alias("n"))
-    )
-    merged.write.mode("overwrite").parquet(_snapshot(table, version))
-    spark.createDataFrame([(version, b) for b in batches], COMMITS_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{table}/_commits")
-    return version
+    added = batch_counts(transactions).checkpoint()
+    months = [r.month_start for r in added.select("month_start").distinct().collect()]
+    stored = read_parts(spark, table, COUNTS_SCHEMA, "month_start", F.col("part").isin(months))
+    merged = stored.unionByName(added).groupBy(*KEYS).agg(F.sum("n").cast("bigint").alias("n"))
+    return commit_parts(merged, table, "month_start", batches)
 
 
 def load_new_files(spark: SparkSession, table: str, source: str) -> int:
@@ -118,8 +79,8 @@ def load_new_files(spark: SparkSession, table: str, source: str) -> int:
 
     Files are told apart by path and are never changed once written.
     """
-    known = {b for _, b in _commits(spark, table)}
-    new = sorted(f for f in spark.read.schema(FILINGS).parquet(source).inputFiles() if f not in known)
+    files = spark.createDataFrame([(f,) for f in spark.read.schema(FILINGS).parquet(source).inputFiles()], "batch string")
+    new = sorted(r.batch for r in files.join(read_log(spark, table), "batch", "left_anti").collect())
     if not new:
         return current_version(spark, table)
     return _merge(spark, table, spark.read.schema(FILINGS).parquet(*new), new)

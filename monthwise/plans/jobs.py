@@ -13,7 +13,9 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from monthwise.functions.calendar import MONTH_HEADINGS_ES
 from monthwise.operators.audit import (
     count_revisions,
     hidden_by_enablement,
@@ -22,12 +24,26 @@ from monthwise.operators.audit import (
 )
 from monthwise.operators.catalog import active_catalog, select_names
 from monthwise.operators.counts import monthly_counts
+from monthwise.operators.feed import latest_versions
 from monthwise.operators.filters import active_rows, within_days
-from monthwise.operators.grid import fill_months, mark_availability, month_grid
-from monthwise.operators.periods import history_bounds, month_spine, resolve_period
+from monthwise.operators.grid import fill_months, mark_availability, month_grid, range_cells
+from monthwise.operators.periods import (
+    START_MISSING,
+    Period,
+    ReportError,
+    date_rule_broken,
+    history_bounds,
+    month_spine,
+    resolve_period,
+)
 from monthwise.operators.requests import request_periods as periods_of_requests
+from monthwise.operators.requests import selection_misses as misses_of_requests
 from monthwise.operators.requests import selection_tokens as tokens_of_requests
 from monthwise.operators.requests import validate_requests
+from monthwise.operators.spells import enablement_uptake as uptake_after_enablement
+from monthwise.operators.spells import idle_spells as spells_without_filings
+from monthwise.operators.subtotals import block_subtotals
+from monthwise.plans import count_history
 from monthwise.plans.incremental import (
     load_new_files,
     merge_batch,
@@ -37,10 +53,13 @@ from monthwise.plans.incremental import (
 from monthwise.plans.per_request import reports_per_request
 from monthwise.plans.report import (
     history_as_of,
+    history_counts,
     history_from_counts,
     history_period,
     monthly_history,
+    period_counts,
 )
+from monthwise.sources.by_month import read_months, store_by_month
 from monthwise.sources.storage import ensure_checkpoint_folder, new_job_folder
 from monthwise.sources.tables import (
     read_blocks,
@@ -369,3 +388,105 @@ def request_spec_reuse(spark: SparkSession, folder: str) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("requests"))
     )
+
+
+def _history(spark: SparkSession, folder: str):
+    """The active catalog, the whole-history period and its monthly counts, from one scan of the filings."""
+    ensure_checkpoint_folder(spark)
+    period, counts = history_counts(read_filings(spark, folder))
+    return active_catalog_job(spark, folder), counts, period
+
+
+def report_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's and year's filings by block and over all blocks, under the dashboard's headings."""
+    return block_subtotals(*_history(spark, folder), headings=MONTH_HEADINGS_ES)
+
+
+def idle_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unbroken run of months in which an available procedure had no filings."""
+    return spells_without_filings(*_history(spark, folder))
+
+
+def enablement_uptake(spark: SparkSession, folder: str) -> DataFrame:
+    """How many newly enabled procedures have started, by year of enablement and months since."""
+    return uptake_after_enablement(*_history(spark, folder))
+
+
+def selection_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that logged calls select but no eligible block or procedure has."""
+    return misses_of_requests(read_requests(spark, folder), active_catalog_job(spark, folder))
+
+
+def report_cells_export(
+    spark: SparkSession,
+    folder: str,
+    start: dt.date | None = dt.date(2019, 3, 15),
+    end: dt.date | None = dt.date(2021, 8, 10),
+    table: str | None = None,
+) -> DataFrame:
+    """The cells behind the report of a day range, written by year, so that its rows can be drilled into."""
+    rule = START_MISSING if start is None else date_rule_broken(start, end)
+    if rule is not None:
+        raise ReportError(rule)
+    counts = period_counts(read_filings(spark, folder), Period(start, end))
+    cells = range_cells(active_catalog_job(spark, folder).drop("block_id"), counts, start, end)
+    columns = ["procedure_id", "block_order", "block_name", "procedure_order", "procedure_name"]
+    cells = cells.select(*columns, "report_year", "report_month", "cell", "value")
+    table = table or new_job_folder(spark, "report-cells")
+    cells.write.partitionBy("report_year").parquet(table)
+    return spark.read.schema(cells.schema).parquet(table).select(*cells.columns)
+
+
+def monthly_count_history(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Every published version of each monthly count, with the day it was replaced on.
+
+    ``table`` keeps the versions; publications that it lacks are added. It
+    defaults to a fresh folder under the session's shared checkpoint folder.
+    """
+    table = table or new_job_folder(spark, "count-history")
+    count_history.publish(spark, table, read_filings(spark, folder))
+    return count_history.read_versions(spark, table)
+
+
+def filings_by_month(
+    spark: SparkSession,
+    folder: str,
+    start: dt.date = dt.date(2019, 3, 15),
+    end: dt.date = dt.date(2021, 8, 10),
+    place: str | None = None,
+) -> DataFrame:
+    """Store all filings by month and list what each month holds.
+
+    The report of the days ``start`` .. ``end`` is made from the stored months alone and
+    written beside them. ``place`` must be new; it defaults to a fresh folder under the
+    session's shared checkpoint folder.
+    """
+    place = place or new_job_folder(spark, "filings-by-month")
+    store_by_month(read_filings(spark, folder), f"{place}/filings")
+    report = monthly_history(
+        read_blocks(spark, folder),
+        read_procedures(spark, folder),
+        read_months(spark, f"{place}/filings", start, end),
+        start=start,
+        end=end,
+    )
+    report.write.parquet(f"{place}/report")
+    stored = read_months(spark, f"{place}/filings").groupBy("month_start")
+    return stored.agg(F.count(F.lit(1)).alias("filings"), F.count_if("active").alias("active_filings"))
+
+
+def current_filings(spark: SparkSession, folder: str, place: str | None = None) -> DataFrame:
+    """The current version of each transaction; contradictory ones are set aside with all their rows.
+
+    Both are written as tables, ``current`` and ``quarantine``, in ``place``, which must be new;
+    it defaults to a fresh folder under the session's shared checkpoint folder.
+    """
+    place = place or new_job_folder(spark, "current-filings")
+    filings = read_filings(spark, folder)
+    latest_versions(filings).write.partitionBy("contradictory").parquet(f"{place}/current")
+    schema = T.StructType([*filings.schema.fields, T.StructField("contradictory", T.BooleanType())])
+    latest = spark.read.schema(schema).parquet(f"{place}/current")
+    contradictory = latest.where("contradictory").select(F.col("txn_id").alias("_id"))
+    aside = filings.join(contradictory, F.col("txn_id").eqNullSafe(F.col("_id")), "left_semi")
+    aside.write.parquet(f"{place}/quarantine")
+    return latest.where("not contradictory").select(*filings.columns)

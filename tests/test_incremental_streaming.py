@@ -45,18 +45,34 @@ def test_merging_batches_equals_counting_everything(spark, scratch):
     assert _rows(read_counts(spark, table)) == expected
 
 
-def test_uncommitted_snapshot_is_invisible(spark, scratch):
+def test_uncommitted_months_are_invisible(spark, scratch):
     _, _, filings = random_tables(8)
     f = spark.createDataFrame(filings, FILINGS)
     table = f"{scratch}/counts"
     merge_batch(spark, table, f, "first")
     before = _rows(read_counts(spark, table))
-    # A merge that died after writing its snapshot but before committing it.
-    monthly_counts(active_rows(f)).write.parquet(f"{table}/v00000002")
+    # A merge that died after writing its months but before committing them.
+    monthly_counts(active_rows(f)).write.partitionBy("month_start").parquet(f"{table}/parts/version=2")
     assert _rows(read_counts(spark, table)) == before
     assert merge_batch(spark, table, f, "second") == 2
 
 
+def test_a_merge_rewrites_only_the_months_it_touches(spark, scratch):
+    table = f"{scratch}/counts"
+    day = dt.datetime(2024, 1, 15)
+    rows = [(i, 1, dt.datetime(2024, i, 5), day, True) for i in range(1, 7)]
+    merge_batch(spark, table, spark.createDataFrame(rows, FILINGS), "first")
+    late = [(9, 1, dt.datetime(2024, 2, 6), day, True), (10, None, dt.datetime(2024, 2, 7), day, True)]
+    merge_batch(spark, table, spark.createDataFrame(late, FILINGS), "late")
+    assert [p for p in os.listdir(f"{table}/parts/version=2") if "=" in p] == ["month_start=2024-02-01"]
+    assert len({f.split("month_start=")[1][:10] for f in read_counts(spark, table).inputFiles()}) == 6
+    # A batch without countable rows is remembered and changes nothing.
+    before = _rows(read_counts(spark, table))
+    merge_batch(spark, table, spark.createDataFrame([(11, 1, None, day, True)], FILINGS), "nothing")
+    assert merge_batch(spark, table, spark.createDataFrame(late, FILINGS), "nothing") == 3
+    assert _rows(read_counts(spark, table)) == before
+
+
 def _write_slices(rows, folder, parts, prefix="part"):
     os.makedirs(folder, exist_ok=True)
     schema = pa.schema([

@@ -39,6 +39,14 @@ JOBS = {
     "request_periods": jobs.request_periods,
     "selection_tokens": jobs.selection_tokens,
     "report_per_request": jobs.report_per_request,
+    "report_subtotals": jobs.report_subtotals,
+    "report_cells_export": jobs.report_cells_export,
+    "idle_spells": jobs.idle_spells,
+    "enablement_uptake": jobs.enablement_uptake,
+    "selection_misses": jobs.selection_misses,
+    "monthly_count_history": jobs.monthly_count_history,
+    "filings_by_month": jobs.filings_by_month,
+    "current_filings": jobs.current_filings,
 }
 
 
