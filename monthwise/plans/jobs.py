@@ -329,8 +329,7 @@ def streaming_report_refresh(spark: SparkSession, folder: str, work: str | None
     query = stream_report.start_report_refresh(
         spark,
         stream,
-        read_blocks(spark, folder),
-        read_procedures(spark, folder),
+        lambda: (read_blocks(spark, folder), read_procedures(spark, folder)),
         f"{work}/counts",
         f"{work}/report",
         f"{work}/checkpoint",

@@ -22,7 +22,7 @@ from monthwise.plans.report import monthly_history
 from monthwise.sources.tables import BLOCKS, FILINGS, PROCEDURES, read_filings_stream
 from monthwise.streaming.counts import read_counts as read_stream_counts
 from monthwise.streaming.counts import snapshot_folder, start_monthly_counts
-from monthwise.streaming.report import read_report, start_report_refresh
+from monthwise.streaming.report import read_report, refresh_years, start_report_refresh
 from tests.test_report_random import random_tables
 
 
@@ -138,7 +138,7 @@ def test_streaming_report_matches_the_batch_report(spark, scratch):
 
     def run():
         stream = read_filings_stream(spark, src, max_files_per_trigger=1)
-        start_report_refresh(spark, stream, b, p, counts, report, ckpt, compact_every=2).awaitTermination()
+        start_report_refresh(spark, stream, lambda: (b, p), counts, report, ckpt, compact_every=2).awaitTermination()
 
     run()
     seen = spark.createDataFrame(ordered[: len(ordered) // 3], FILINGS)
@@ -153,6 +153,39 @@ def test_streaming_report_matches_the_batch_report(spark, scratch):
     ]
 
 
+def test_a_changed_catalog_reaches_every_year(spark, scratch):
+    blocks, procedures, filings = random_tables(15)
+    ordered = _arrival_order(filings)
+    src, counts, report = f"{scratch}/src", f"{scratch}/counts", f"{scratch}/report"
+    catalog = {"blocks": blocks, "procedures": procedures}
+
+    def tables():
+        return spark.createDataFrame(catalog["blocks"], BLOCKS), spark.createDataFrame(catalog["procedures"], PROCEDURES)
+
+    def run():
+        stream = read_filings_stream(spark, src)
+        start_report_refresh(spark, stream, tables, counts, report, f"{scratch}/ckpt").awaitTermination()
+
+    _write_slices(ordered[:-1], src, 1)
+    run()
+    eligible = next(p for p in procedures if p[5] and p[1] in {b[0] for b in blocks if b[3]})
+    gone = next(p for p in procedures if p[5] and p != eligible)
+    catalog["procedures"] = [
+        (*p[:2], "Renamed", *p[3:]) if p == eligible else (*p[:5], False) if p == gone else p for p in procedures
+    ]
+    _write_slices(ordered[-1:], src, 1, prefix="last")
+    run()
+    everything = spark.createDataFrame(filings, FILINGS)
+    expected = monthly_history(*tables(), everything).collect()
+    assert read_report(spark, report).collect() == expected
+    assert len({r.report_year for r in expected if r.procedure_name == "Renamed"}) > 1
+    # The catalog may also change while no filings arrive.
+    catalog["procedures"] = procedures
+    assert len(refresh_years(spark, tables, counts, report, 1, [])) > 1
+    assert read_report(spark, report).collect() == monthly_history(*tables(), everything).collect()
+    assert refresh_years(spark, tables, counts, report, 1, []) == []
+
+
 def test_report_from_stored_counts_equals_the_report(spark, scratch):
     from monthwise.plans.report import history_from_counts
 
