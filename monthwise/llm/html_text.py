@@ -44,10 +44,14 @@ WHOLE = frozenset(("article", "main"))
 def _left_out(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in LEFT_OUT or tag == "header" and not inside_article:
         return True
-    if tag in WHOLE or tag in ("html", "body") or not attributes:
+    if tag in ("main", "html", "body") or not attributes:
         return False
     for m in ATTRIBUTE.finditer(attributes):
         name, value = m[1].lower(), (m[2] or "").strip("\"'").lower()
+        if tag == "article":  # classes of the whole story may mention its menus, adverts or number of comments
+            if name != "style" and "comment" in re.split(r"[^a-z]+", value):
+                return True
+            continue
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return True
         if name == "style":
@@ -58,6 +62,12 @@ def _left_out(tag: str, attributes: str, inside_article: bool) -> bool:
     return False
 
 
+def _unclosed(tag: str, source: str) -> bool:
+    """Whether a page opens more elements of a kind than it ends."""
+    found = re.findall(rf"<(/?){re.escape(tag)}(?=[\s/>])", source, re.IGNORECASE)
+    return 2 * found.count("/") < len(found)
+
+
 class Page:
     """Elements of a page in order, with the text and tags they hold."""
 
@@ -86,7 +96,7 @@ class Page:
                 if at:
                     del open_[at:]
                 continue
-            self._close(open_, tag)
+            self._close(open_, tag, source)
             inside = any(self.tag[i] in WHOLE for i in open_)
             self.parent.append(open_[-1])
             self.tag.append(tag)
@@ -101,11 +111,11 @@ class Page:
         if not self.out[element]:
             self.texts.append((element, html.unescape(text)))
 
-    def _close(self, open_: list[int], tag: str) -> None:
+    def _close(self, open_: list[int], tag: str, source: str) -> None:
         """End elements that the new one can't lie in."""
         if tag in WHOLE:  # an unclosed menu or advert doesn't swallow the article
             at = next((i for i, e in enumerate(open_) if self.out[e]), 0)
-            if at:
+            if at and _unclosed(self.tag[open_[at]], source):
                 del open_[at:]
             return
         ended = ENDS.get(tag) or (set() if tag in INLINE else {"p"})
@@ -119,7 +129,7 @@ class Page:
                 return
 
     def main_text(self) -> str:
-        """Blocks of the main part in page order, one a line."""
+        """Blocks of the main part in page order, with an empty line between them."""
         n = len(self.tag)
         chars, links, tags, link_tags = [0] * n, [0] * n, [0] * n, [0] * n
         linked = [False] * n
@@ -180,7 +190,7 @@ class Page:
                 if loose <= 0:  # a row of links beside the kept elements is a menu
                     blocks.append(" ".join("".join(held).split()))
                 held, loose = [], 0
-        return "\n".join(filter(None, blocks))
+        return "\n\n".join(filter(None, blocks))
 
 
 def extract_main_text(pages: DataFrame, markup: str = "html", text: str = "text") -> DataFrame:

@@ -85,7 +85,7 @@ def test_page_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>T</title></head><body><nav><ul><li><a href=/>Home</a></ul></nav><div class="cookie-notice">We use cookies.</div>
     <div id=main><article><h1>Title &amp; more</h1><p>First  <b>bold</b>\nline.<p>Second &lt;tag&gt;, a longer paragraph of text.</p>
     <ul><li>one<li>two</ul><div class="comments"><p>Nice!</p></div></article></div><aside>Other</aside><script>"</p>"</script><footer>(c)</footer>"""
-    assert html_text.Page(page).main_text() == "Title & more\nFirst bold line.\nSecond <tag>, a longer paragraph of text.\none\ntwo"
+    assert html_text.Page(page).main_text() == "Title & more\n\nFirst bold line.\n\nSecond <tag>, a longer paragraph of text.\n\none\n\ntwo"
     for odd in ["", "<", "<p", "<!-- x", "<nav>menu</nav>", '<a href="x']:
         html_text.Page(odd).main_text()
 
@@ -95,8 +95,20 @@ def test_page_text_leaves_out_links_beside_the_story_whatever_their_names():
     told = "<div class=story>" + "".join(f"<p>{p}</p>" for p in story) + "</div>"
     for links in ("<a href=/x>Some page of ours</a> " * 12, "<ul>" + "<li><a href=/x>Some page</a>" * 12 + "</ul>"):
         for wrap in ("div", "main"):
-            assert html_text.Page(f"<body><{wrap}><div class=left>{links}</div>{told}</{wrap}>").main_text() == "\n".join(story)
-    assert html_text.Page(f"<body><div><a href=/a>Home</a> <a href=/b>News</a>{told}</div>").main_text() == "\n".join(story)
+            assert html_text.Page(f"<body><{wrap}><div class=left>{links}</div>{told}</{wrap}>").main_text() == "\n\n".join(story)
+    assert html_text.Page(f"<body><div><a href=/a>Home</a> <a href=/b>News</a>{told}</div>").main_text() == "\n\n".join(story)
+
+
+def test_page_text_leaves_out_comments_and_teasers_marked_up_as_articles():
+    story = "The main story, told at some length so that it outweighs the rest of the page."
+    comment = "<article class='comment' id=comment-7><p>A reader says that this is all wrong, also at length.</p></article>"
+    teaser = "<aside><article class=teaser><h3>Another story</h3><p>Its first lines are shown beside the main one.</p></article></aside>"
+    for page in (
+        f"<body><article class='post has-comments'><p>{story}</p></article>{comment}{teaser}",
+        f"<body>{teaser}<main><article><p>{story}</p>{teaser}<section class=comments>{comment}{comment}</section></article></main>",
+        f"<body><div class=ad><p>Buy now<article><p>{story}</p></article>",
+    ):
+        assert html_text.Page(page).main_text() == story
 
 
 def test_chat_windows_read_back_and_teach_each_answer_once(spark):
