@@ -1,11 +1,12 @@
 """Documents whose word shingles overlap by a given Jaccard similarity, with no link lost.
 
-Candidates. Two linked sets differ in a bounded number of shingles, so if the range of shingle
-hashes is cut into more parts than that, they agree on a whole part. Documents that agree on a
-part, for the same band of set sizes, form clusters.
-Comparison. Clusters are compared in tiles of size bands. Each document brings a hashed bitmap;
-bits of one that the other lacks bound the overlap from above. Pairs that pass are decided by
-intersecting the sorted arrays of hashes. Equal sets are compared once.
+Candidates. All shingles have one order, the rarest first by a table of hashed counts. A link leaves
+room for few shingles that one set lacks, so two linked sets share one of the first few of either.
+These are a document's keys, and only documents that share a key are compared.
+Comparison. Each document of a key first meets the one of the least id. Where that doesn't connect all
+of them, the key's documents meet in tiles of size bands. Each document brings a hashed bitmap; bits of
+one that the other lacks bound the overlap from above. Pairs that pass are decided by intersecting the
+sorted arrays of hashes. Equal sets are compared once, and so are keys with the same documents.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from monthwise.llm.tiles import in_tiles, spread
 from monthwise.llm.words import word_hashes
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
-#: Bytes of a bitmap by size band, as a power of two; bits for four shingles each.
+#: Bits of a bitmap at most; it has four or more for each shingle up to that.
 MOST_BITS = 1 << 16
+#: Entries of the table of shingle counts, as a power of two. Any counts give right results; good ones save work.
+COUNT_BITS = 18
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -56,36 +59,11 @@ class Rule:
         self.percent = percent
         self.step = -math.log(percent / 100) * 1.01  # linked sizes are at most one band apart
 
-    def band(self, size: int) -> int:
-        return int(math.log(size) / self.step)
-
-    def differences(self, band: int) -> int:
-        """Most shingles that only one of two linked sets has, both of this band or the one below."""
-        largest = math.ceil(math.exp((band + 1) * self.step))
-        return int((100 - self.percent) * 2 * largest / (100 + self.percent))
-
-    def parts(self, band: int) -> int:
-        """Parts to cut sets of this band into: one more than differ, and more than are likely empty."""
-        most, smallest = self.differences(band), math.exp((band - 1) * self.step)
-        return most + 1 + math.ceil(1.5 * most * math.exp(-smallest / (1.15 * most + 1)))
-
-    def keys(self, found: np.ndarray) -> np.ndarray:
-        """Hashes of the parts of a set, for its band and the next."""
-        own, out = self.band(len(found)), []
-        for band in (own, own + 1):
-            most = self.differences(band)
-            parts = self.parts(band)
-            turned, seed = found, 0
-            while True:
-                part = ((turned >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-                starts = np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1)))
-                sums = np.add.reduceat(mixed(turned), starts)
-                out.append(mixed(sums + part[starts] * ODD + np.uint64(band * 1024 + seed)))
-                if len(starts) > most:  # of the parts that agree, one isn't empty
-                    break
-                seed += 1
-                turned = np.sort(mixed(found + np.uint64(seed)))
-        return np.concatenate(out)
+    def keys(self, found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The rarest shingles of a set, one more than it may have alone in a link."""
+        alone = len(found) - -(-self.percent * len(found) // 100)
+        rarest = np.argsort(counts[found >> np.uint64(64 - COUNT_BITS)], kind="stable")  # found is sorted by hash
+        return found[rarest[: alone + 1]]
 
     def linked(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Whether sets with these overlaps, and these sums of sizes, link."""
@@ -99,8 +77,26 @@ def bitmap(found: np.ndarray, bits: int) -> bytes:
     return np.packbits(set_, bitorder="little").tobytes()
 
 
+def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
+    """How many documents' shingles fall on each entry of the table; each task adds up its own first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(counts, shingles(text.as_py(), width) >> np.uint64(64 - COUNT_BITS), 1)
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(counts[at])], names=["entry", "n"])
+
+    summed = docs.select("text").mapInArrow(run, "entry int, n long").groupBy("entry").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[summed["entry"]] = summed["n"]
+    return counts
+
+
 def _sets(docs: DataFrame, width: int, rule: Rule) -> DataFrame:
     """(id, n_shingles, set_hash, keys) of every document."""
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -110,7 +106,7 @@ def _sets(docs: DataFrame, width: int, rule: Rule) -> DataFrame:
                     found = shingles(text, width)
                     sizes.append(len(found))
                     hashes.append(mixed(found).sum().tobytes() + mixed(found ^ ODD).sum().tobytes())
-                    keys.append(rule.keys(found).view(np.int64) if len(found) else np.empty(0, np.int64))
+                    keys.append(rule.keys(found, counts.value).view(np.int64) if len(found) else np.empty(0, np.int64))
                 ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
                 lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys)))
                 yield pa.RecordBatch.from_arrays(
@@ -135,11 +131,14 @@ def _arrays(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, "id long, bits binary, shingles binary")
 
 
-def _possible(rule: Rule, every: bool):
-    """Pairs of a tile that the bitmaps let pass, but for those known to be connected.
+def _bounded(rule: Rule, one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
+    lacking = np.bitwise_count(one & ~others).sum(axis=-1, dtype=np.int64)
+    extra = np.bitwise_count(others & ~one).sum(axis=-1, dtype=np.int64)
+    return rule.linked(np.minimum(size - lacking, sizes - extra), size + sizes)
 
-    Unless `every`, one partner a document: the first in the tile that passes.
-    """
+
+def _possible(rule: Rule):
+    """Pairs of a tile that the bitmaps let pass, but for those known to be connected."""
 
     def compare(rows: dict, second: np.ndarray | None) -> Iterator[pa.RecordBatch]:
         ids, sizes, known = (rows[n].to_numpy() for n in ("id", "n_shingles", "component"))
@@ -150,20 +149,12 @@ def _possible(rule: Rule, every: bool):
         for i in range(len(ids)):
             others = np.flatnonzero(known != known[i])
             others = others[others > i] if second is None else others[second[others] & ~second[i]]
-            if not len(others):
-                continue
-            lacking = np.bitwise_count(bits[i] & ~bits[others]).sum(axis=1, dtype=np.int64)
-            extra = np.bitwise_count(bits[others] & ~bits[i]).sum(axis=1, dtype=np.int64)
-            most = np.minimum(sizes[i] - lacking, sizes[others] - extra)
-            found = others[rule.linked(most, sizes[i] + sizes[others])]
-            out_a.append(np.full(len(found), ids[i]))
-            out_b.append(ids[found])
+            if len(others):
+                found = others[_bounded(rule, bits[i], bits[others], sizes[i], sizes[others])]
+                out_a.append(np.full(len(found), ids[i]))
+                out_b.append(ids[found])
         if out_a:
-            a, b = np.concatenate(out_a), np.concatenate(out_b)
-            if not every and len(b):
-                b, first = np.unique(b, return_index=True)
-                a = a[first]
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out_a)), pa.array(np.concatenate(out_b))], names=["a", "b"])
 
     return compare
 
@@ -173,21 +164,25 @@ def _folded(bits: np.ndarray, words: int) -> np.ndarray:
     return np.bitwise_or.reduce(bits.reshape(-1, words), axis=0)
 
 
-def _decided(pairs: DataFrame, members: DataFrame, rule: Rule) -> DataFrame:
-    """The pairs whose sorted arrays overlap enough."""
+def _tested(pairs: DataFrame, members: DataFrame, column: str, test) -> DataFrame:
+    """The pairs (a, b) for which `test` holds, given that column's bytes and the sizes of both."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(bool(rule.linked(shared, len(x) + len(y))))
+            keep = [
+                bool(test(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), m.as_py(), n.as_py()))
+                for x, m, y, n in zip(*batch.columns[2:], strict=True)
+            ]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = members.select("id", "shingles")
-    both = pairs.distinct().join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+    sets = members.select("id", column, "n_shingles")
+    both = pairs.join(sets.toDF("a", "x", "m"), "a").join(sets.toDF("b", "y", "n"), "b")
+    return both.select("a", "b", "x", "m", "y", "n").mapInArrow(run, "a long, b long")
+
+
+def _decided(pairs: DataFrame, members: DataFrame, rule: Rule) -> DataFrame:
+    """The pairs whose sorted arrays overlap enough."""
+    return _tested(pairs, members, "shingles", lambda x, y, m, n: rule.linked(len(np.intersect1d(x, y, assume_unique=True)), m + n))
 
 
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -203,27 +198,29 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     copies = sets.filter("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min("id").alias("first"))
     firsts = sets.join(copies.select(F.col("first").alias("id")), "id", "left_semi")
     keys = firsts.select("id", F.explode("keys").alias("key"))
-    least = keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
-    near = keys.join(least, "key").filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b"))
-    clusters = connected(near).withColumnRenamed("component", "cluster")
+    held = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"held{i}") for i in (0, 1)]  # tell sets of documents apart
+    groups = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"), *held).filter("n > 1")
+    groups = groups.groupBy("n", "least", "held0", "held1").agg(F.min("key").alias("key")).select("key", "least")
+    grouped = keys.join(groups, "key").checkpoint()
     members = (
-        _arrays(docs.join(clusters, "id", "left_semi"), width)
-        .join(clusters, "id")
+        _arrays(docs.join(grouped.select("id").distinct(), "id", "left_semi"), width)
         .join(sets.select("id", "n_shingles"), "id")
-        .withColumn("band", F.floor(F.log(F.col("n_shingles").cast("double")) / rule.step))
         .dropDuplicates(["id"])
         .checkpoint()
     )
 
-    def tiles(known: DataFrame) -> DataFrame:
-        return spread(known.select("id", "n_shingles", "bits", "component", "cluster", "band"), "cluster", band="band")
-
-    # First one partner a document; what these links connect needs no further comparison.
-    apart = members.withColumn("component", F.col("id"))
-    links = _decided(in_tiles(tiles(apart), _possible(rule, every=False), "a long, b long"), members, rule).checkpoint()
-    joined = members.join(connected(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    links = links.unionByName(_decided(in_tiles(tiles(joined), _possible(rule, every=True), "a long, b long"), members, rule))
-    classes = connected(links)
+    def may_link(x: np.ndarray, y: np.ndarray, m: int, n: int) -> bool:
+        least = min(len(x), len(y))
+        return _bounded(rule, _folded(x, least), _folded(y, least), m, n)
+
+    stars = _tested(grouped.filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct(), members, "bits", may_link)
+    links = _decided(stars, members, rule).checkpoint()
+    known = members.join(connected(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    apart = grouped.join(known.select("id", "component"), "id").groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    band = F.floor(F.log(F.col("n_shingles").cast("double")) / rule.step)
+    left = grouped.join(apart.filter("x < y").select("key"), "key").join(known, "id").select("key", "id", "n_shingles", "bits", "component", band.alias("size"))
+    pairs = in_tiles(spread(left, "key", band="size"), _possible(rule), "a long, b long").distinct()
+    classes = connected(links.unionByName(_decided(pairs, members, rule)))
     classes = copies.join(classes, F.col("first") == F.col("id"), "left").select("set_hash", "n_shingles", F.coalesce("component", "first").alias("component"))
     return sets.select("id", "n_shingles", "set_hash").join(classes, ["set_hash", "n_shingles"], "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")

@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from monthwise.llm import near_vectors, repeats, shingle_join, suffix_tree, toxicity
@@ -30,8 +31,10 @@ def test_components_of_paths_and_stars(spark):
     assert found == {**{i: 1 for i in range(1, 13)}, **{i: 20 for i in range(20, 30)}}
 
 
-def test_shingle_join_equals_comparing_all_pairs(spark):
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (2, 80)])
+def test_shingle_join_equals_comparing_all_pairs(spark, width, percent):
     rng = random.Random(3)
+    passage = " ".join(f"common{i}" for i in range(40))
     words = [f"w{i}" for i in range(400)]
     texts = [None, "", "  ", "one", "ONE", "one two"]
     for _ in range(6):
@@ -39,13 +42,14 @@ def test_shingle_join_equals_comparing_all_pairs(spark):
         for _ in range(8):
             copy = [rng.choice(words) if rng.random() < 0.02 else w for w in base]
             texts.append(" ".join(copy[rng.randint(0, 2) :]))
+    texts += [f"{passage} {' '.join(rng.choices(words, k=rng.choice((3, 9, 30))))}" for _ in range(30)]
     sets = []
     for text in texts:
         w = (text or "").lower().split()
-        sets.append({tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} if w else set())
-    expected = _classes(len(texts), lambda a, b: bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]))
+        sets.append({tuple(w[i : i + width]) for i in range(max(1, len(w) - width + 1))} if w else set())
+    expected = _classes(len(texts), lambda a, b: bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]))
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
-    found = {r.id: (r.n_shingles, r.component) for r in shingle_join.link_documents(docs, 3, 90).collect()}
+    found = {r.id: (r.n_shingles, r.component) for r in shingle_join.link_documents(docs, width, percent).collect()}
     assert found == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, expected, strict=True))}
 
 
@@ -56,8 +60,9 @@ def test_near_duplicates_with_null_and_repeated_ids_leave_one_row(spark):
     assert Counter(map(tuple, left)) == Counter([(None, a), (5, b), (3, c + " end"), (None, None)])
 
 
-def test_linked_sets_share_a_part_at_any_size():
+def test_linked_sets_share_a_key_at_any_size_whatever_the_counts():
     rng = np.random.default_rng(9)
+    counts = rng.integers(0, 50, 1 << shingle_join.COUNT_BITS)
     for percent in (80, 90, 95):
         rule = shingle_join.Rule(percent)
         for size in (1, 2, 3, 5, 9, 20, 100, 1000, 20_000):
@@ -66,7 +71,7 @@ def test_linked_sets_share_a_part_at_any_size():
                 gone = int(size * (100 - percent) / (100 + percent))  # as many new ones come
                 other = np.unique(np.concatenate([one[gone:], rng.integers(0, 1 << 63, gone).astype(np.uint64)]))
                 assert rule.linked(len(np.intersect1d(one, other)), len(one) + len(other))
-                assert len(np.intersect1d(rule.keys(one), rule.keys(other)))
+                assert len(np.intersect1d(rule.keys(one, counts), rule.keys(other, counts)))
 
 
 def test_repeats_equal_a_search_of_all_strings(spark):
