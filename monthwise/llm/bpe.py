@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -24,8 +24,11 @@ from monthwise.llm.common import add_columns
 
 #: Texts are cut by this pattern first; tokens never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Remembered pieces and pairs per worker; beyond it the memory is emptied, results don't change.
-REMEMBERED = 200_000
+#: Bytes of remembered pieces and of words, and pairs of tokens, per worker; beyond them each memory is emptied.
+#: Results don't change.
+REMEMBERED, PAIRS = 24_000_000, 400_000
+#: Bytes of text encoded at once.
+SLICE = 2_000_000
 #: Above every rank.
 NONE = 1 << 40
 
@@ -78,7 +81,7 @@ class PrefixCoder:
         Merges run by rank. The tokens stay apart if, at each point of their making, what
         touches at the border is taken up on its own side before it could merge across.
         """
-        if len(self._pairs) > 2 * REMEMBERED:
+        if len(self._pairs) > PAIRS:
             self._pairs.clear()
         right = self._edges(self.tokens[second])[0]
         left = self._edges(self.tokens[first])[1] if first >= 0 else [b""]
@@ -203,6 +206,7 @@ class TextCoder(dict):
         super().__init__()
         self.coder = PrefixCoder.from_rank_file(content)
         self.pieces: dict[str, tuple[int, ...]] = {}
+        self.held = {"pieces": 0, "words": 0}
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def _cut(self, word: str) -> list[str]:
@@ -215,9 +219,11 @@ class TextCoder(dict):
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode the pieces not known yet."""
-        if len(self.pieces) > REMEMBERED:
+        if self.held["pieces"] > REMEMBERED:
             self.pieces.clear()
+            self.held["pieces"] = 0
         new = {p.encode() for p in pieces if p not in self.pieces}
+        self.held["pieces"] += _memory(new)
         self.pieces.update((piece.decode(), ids) for piece, ids in self.coder.encode(new))
 
     def encode(self, texts: list[str]) -> Iterator[Iterator[int]]:
@@ -228,9 +234,11 @@ class TextCoder(dict):
             if i not in whole:
                 first, *words[i] = text.split(" ")
                 firsts[i] = self.split(first)
-        if len(self) > REMEMBERED:
+        if self.held["words"] > REMEMBERED:
             self.clear()
+            self.held["words"] = 0
         cuts = {w: self._cut(w) for w in set(chain.from_iterable(words.values())) if w not in self}
+        self.held["words"] += _memory(cuts)
         self._learn(set(chain.from_iterable(chain(whole.values(), firsts.values(), cuts.values()))))
         ids = self.pieces.__getitem__
         self.update((w, tuple(chain.from_iterable(map(ids, cut)))) for w, cut in cuts.items())
@@ -239,6 +247,11 @@ class TextCoder(dict):
             yield chain(start, chain.from_iterable(map(self.__getitem__, words.get(i, ()))))
 
 
+def _memory(words: Collection[str | bytes]) -> int:
+    """About the bytes that words take up with their ids."""
+    return 150 * len(words) + 12 * sum(map(len, words))
+
+
 #: Marks that are a piece of their own after letters.
 MARKS = frozenset("""!"#$%&()*+,-./:;<=>?@[]^`{|}~""")
 #: A space within a run of three or more white-space characters.
@@ -254,11 +267,11 @@ def text_coder(content: bytes) -> TextCoder:
     return _WORKER[content]
 
 
-def encode_texts(df: DataFrame, rank_file: str, text: str = "text", tokens: str = "tokens") -> DataFrame:
-    """Add the token ids of each whole text as an array.
+def encode_texts(df: DataFrame, rank_file: str, text: str = "text", tokens: str = "tokens", decoded: str | None = None) -> DataFrame:
+    """Add the token ids of each whole text as an array and, if named, the bytes that these ids spell.
 
     `rank_file` (about a megabyte, fixed) is read once and sent to the tasks. Null and
-    empty texts have no tokens. A column already called `tokens` is replaced.
+    empty texts have no tokens. Columns that already have a new column's name are replaced.
     """
     with open(rank_file, "rb") as file:
         content = df.sparkSession.sparkContext.broadcast(file.read())
@@ -270,11 +283,21 @@ def encode_texts(df: DataFrame, rank_file: str, text: str = "text", tokens: str
             found = [np.fromiter(ids, np.int32) for ids in coder.encode([x or "" for x in texts])]
             ends = np.cumsum([0, *map(len, found)])
             flat = np.concatenate(found) if found else np.empty(0, np.int32)
-            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))]
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+            return [ids, spelled(ids, coder.coder.tokens)] if decoded else [ids]
 
         return encode
 
-    return add_columns(df, text, [T.StructField(tokens, T.ArrayType(T.IntegerType()))], make)
+    fields = [T.StructField(tokens, T.ArrayType(T.IntegerType()))]
+    if decoded:
+        fields.append(T.StructField(decoded, T.BinaryType()))
+    return add_columns(df, text, fields, make, SLICE)
+
+
+def spelled(ids: pa.ListArray, table: list[bytes]) -> pa.Array:
+    """The bytes of each array of token ids."""
+    flat, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_pylist()
+    return pa.array([b"".join(map(table.__getitem__, flat[a:b].tolist())) for a, b in zip(ends, ends[1:], strict=False)], pa.binary())
 
 
 def decode_tokens(df: DataFrame, rank_file: str, tokens: str = "tokens", decoded: str = "decoded") -> DataFrame:
@@ -286,14 +309,8 @@ def decode_tokens(df: DataFrame, rank_file: str, tokens: str = "tokens", decoded
     def run(batches):
         table = [token for token, _ in sorted(read_ranks(content.value).items(), key=lambda t: t[1])]
         for batch in batches:
-            at = batch.schema.names.index(decoded)
-            column = batch.column(at)
-            flat, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
-            out = [b"".join(map(table.__getitem__, flat[a:b].tolist())) for a, b in zip(ends, ends[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out, pa.binary()) if i == at else x for i, x in enumerate(batch.columns)],
-                names=batch.schema.names,
-            )
+            columns = [spelled(x, table) if name == decoded else x for name, x in zip(batch.schema.names, batch.columns, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
     schema = T.StructType([T.StructField(decoded, T.BinaryType()) if f.name == decoded else f for f in packed.schema])
     return packed.mapInArrow(run, schema)

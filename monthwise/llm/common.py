@@ -26,11 +26,18 @@ def without(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
 
 
-def slices(batch: pa.RecordBatch, sizes: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows of about SLICE_BYTES; a longer row stands alone."""
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `df` is called so."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
+def slices(batch: pa.RecordBatch, sizes: Sequence[int], most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows of about `most` bytes; a longer row stands alone."""
     start, held = 0, 0
     for i, n in enumerate(sizes):
-        if held and held + n > SLICE_BYTES:
+        if held and held + n > most:
             yield batch.slice(start, i - start)
             start, held = i, 0
         held += n
@@ -43,11 +50,12 @@ def add_columns(
     source: str,
     fields: Sequence[T.StructField],
     make: Callable[[], Callable[[list], list[Sequence]]],
+    most: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add columns computed from the column `source` in Arrow batches.
 
-    `make` runs once per task and returns a function from a list of values to one
-    sequence per new column. Columns of `df` that have a new column's name are replaced.
+    `make` runs once per task and returns a function from a list of values, of about `most`
+    bytes together, to one sequence per new column. Columns of `df` that have a new column's name are replaced.
     """
     names = [f.name for f in fields]
     kept = without(df, [n for n in names if n.lower() != source.lower()])
@@ -61,7 +69,7 @@ def add_columns(
         for batch in batches:
             at = next(i for i, n in enumerate(batch.schema.names) if n.lower() == source.lower())
             sizes = pc.fill_null(pc.binary_length(batch.column(at)), 0).to_pylist()
-            for part in slices(batch, sizes):
+            for part in slices(batch, sizes, most):
                 made = function(part.column(at).to_pylist())
                 columns = [part.column(i) for i, f in enumerate(part.schema) if not (replaced and i == at)]
                 columns += [

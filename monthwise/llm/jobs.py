@@ -25,8 +25,7 @@ def sha256(value: Column) -> Column:
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digest of each document's token ids and of the bytes they decode to."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    encoded = bpe.encode_texts(docs, rank_file()).select("doc_id", "tokens")
-    return bpe.decode_tokens(encoded, rank_file()).select(
+    return bpe.encode_texts(docs, rank_file(), decoded="decoded").select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
         sha256(F.array_join(F.col("tokens").cast("array<string>"), " ")).alias("ids_sha256"),
@@ -93,9 +92,8 @@ def held_out(parts: int) -> Column:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model | None:
     """The toxicity model, learned from labelled documents that aren't held out."""
-    labels = read_table(spark, folder, "labels").filter(~held_out(3)).select("doc_id", "toxic")
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return toxicity.fit(docs.join(labels, "doc_id").select(F.col("doc_id").alias("id"), "text", "toxic"))
+    labels = read_table(spark, folder, "labels").filter(~held_out(3)).select(F.col("doc_id").alias("id"), "toxic")
+    return toxicity.fit(read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text"), labels)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -230,16 +230,19 @@ class Model:
         return np.maximum.reduceat(windows, np.append(0, ends[:-1])).astype(float).tolist()
 
 
-def fit(labelled: DataFrame) -> Model | None:
-    """Learn from rows (id, text, toxic); None where either label is missing.
+def fit(docs: DataFrame, labels: DataFrame) -> Model | None:
+    """Learn from texts (id, text) with labels (id, toxic); None where either label is missing.
 
-    At most about TRAINING_ROWS rows are used, chosen by a hash of the id; null labels are
-    left out. Evidence for one half of them comes from the other half while the network
-    trains, so that it learns how far evidence holds for unseen texts.
+    At most about TRAINING_ROWS labels are used, chosen by a hash of the id, so they are sent to
+    the texts, and the texts found are stored once. Null labels are left out. Evidence for one half
+    of them comes from the other half while the network trains, so that it learns how far evidence
+    holds for unseen texts.
     """
-    rows = labelled.filter("toxic is not null and id is not null").withColumn("toxic", (F.col("toxic") > 0).cast("int"))
-    total = max(1, rows.count())
-    rows = rows.filter(F.pmod(F.xxhash64("id"), F.lit(total)) < TRAINING_ROWS).withColumn("half", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2)).cast("int"))
+    known = labels.filter("toxic is not null and id is not null").select("id", (F.col("toxic") > 0).cast("int").alias("toxic"))
+    total = F.lit(max(1, known.count()))
+    half = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2)).cast("int").alias("half")
+    chosen = known.filter(F.pmod(F.xxhash64("id"), total) < TRAINING_ROWS).select("id", "toxic", half)
+    rows = docs.select("id", "text").join(F.broadcast(chosen), "id").drop("id").checkpoint()
     held = {(r["half"], r["toxic"]): r["count"] for r in rows.groupBy("half", "toxic").count().collect()}
     by = [[held.get((half, label), 0) for label in (0, 1)] for half in (0, 1)]
     if min(map(min, by)) == 0:
@@ -248,7 +251,7 @@ def fit(labelled: DataFrame) -> Model | None:
     bucket, n = counts["bucket"].to_numpy(), [counts[f"n{i}"].to_numpy() for i in range(4)]
     crossed = [_evidence(bucket, n[2 * o + 1], n[2 * o], by[o][1], by[o][0]) for o in (1, 0)]
     evidence = _evidence(bucket, n[1] + n[3], n[0] + n[2], by[0][1] + by[1][1], by[0][0] + by[1][0])
-    tables = labelled.sparkSession.sparkContext.broadcast(crossed)
+    tables = docs.sparkSession.sparkContext.broadcast(crossed)
 
     def hardest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from monthwise.llm import near_vectors, repeats, shingle_join, suffix_tree, toxicity
@@ -156,10 +158,11 @@ def test_toxicity_of_unseen_texts(spark):
             text[rng.randrange(len(text))] = "grumblefrog" + rng.choice(["", "s", "!"])  # a made-up insult
         rows.append((i, " ".join(text), int(i % 4 == 0)))
     data = spark.createDataFrame(rows, "id long, text string, toxic int")
-    model = toxicity.fit(data.filter("id < 300"))
+    texts = data.select("id", "text", F.lit("clash").alias("toxic"))
+    model = toxicity.fit(texts, data.filter("id < 300"))
     assert np.mean([(s >= 0.7) == t for s, (_, _, t) in zip(model.score([r[1] for r in rows[300:]]), rows[300:], strict=True)]) > 0.95
     assert all(0 <= s < 0.7 for s in model.score([None, "", "word1"]))
-    assert toxicity.fit(data.filter("toxic = 0")) is None
+    assert toxicity.fit(texts, data.filter("toxic = 0")) is None
 
 
 def test_network_gradient_matches_differences():
@@ -179,3 +182,28 @@ def test_network_gradient_matches_differences():
         network.w[name][at] -= 2e-3
         assert abs((up - loss()) / 2e-3 - gradient[at]) < 1e-3
         network.w[name][at] += 1e-3
+
+
+def test_stages_keep_columns_and_rows_whatever_they_are_called(spark):
+    names = ["doc_id", "text", "toxicity", "row", "found", "_row"]
+    docs = spark.createDataFrame([(1, "one text", "a", "b", "c", "d"), (None, None, "e", "f", "g", "h")], ", ".join(f"{n} {'long' if n == 'doc_id' else 'string'}" for n in names))
+    folder = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    expected = Counter(map(tuple, docs.collect()))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == names
+        assert Counter(map(tuple, kept.collect())) == expected
+
+
+def test_pipeline_drops_what_each_stage_is_for(spark, scratch):
+    prose = [" ".join(f"{w}{i}" for i in range(40)) for w in ("tree", "river", "stone", "cloud")]
+    item = " ".join(f"question{i}" for i in range(30))
+    rows = [(1, prose[0]), (2, prose[0] + " end"), (3, f"{prose[1]} {item}"), (4, f"{prose[2]} ann@example.com"), (5, None)]
+    docs = spark.createDataFrame([(i, t, "en", "made up", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    left = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
+    assert sorted(left) == [1, 4, 5]
+    assert left[5].n_tokens == 0 and left[1].lang == "en"
+    assert left[4].n_chars == len(f"{prose[2]} [EMAIL]")

@@ -40,6 +40,20 @@ def test_encoding_keeps_rows_and_replaces_a_column_of_the_same_name(spark):
     out = bpe.decode_tokens(bpe.encode_texts(docs, jobs.rank_file()), jobs.rank_file()).collect()
     assert sorted((r.id, bytes(r.decoded).decode()) for r in out) == sorted((i, t or "") for i, t, _ in rows)
     assert bpe.encode_texts(docs.limit(0), jobs.rank_file()).count() == 0
+    both = bpe.encode_texts(docs, jobs.rank_file(), decoded="id").collect()
+    assert sorted(bytes(r.id).decode() for r in both) == sorted(t or "" for _, t, _ in rows)
+
+
+def test_emptied_memories_change_nothing(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 1000)
+    monkeypatch.setattr(bpe, "PAIRS", 10)
+    with open(jobs.rank_file(), "rb") as file:
+        small = bpe.TextCoder(file.read())
+    for i in range(0, len(ODD_TEXTS), 2):
+        texts = [t or "" for t in ODD_TEXTS[i : i + 2]] + [f"word{i} other{i}x" * 20]
+        with open(jobs.rank_file(), "rb") as file:
+            expected = [list(ids) for ids in bpe.text_coder(file.read()).encode(texts)]
+        assert [list(ids) for ids in small.encode(texts)] == expected
 
 
 def test_personal_data_in_plain_and_disguised_writing():
