@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm import bpe, decontamination, jobs, pii, shingle_join, toxicity
-from monthwise.llm.common import read_table, without
+from monthwise.llm.common import read_table, unused, without
 from monthwise.sources.storage import new_job_folder
 
 #: Documents that score this or more are rejected.
@@ -18,9 +18,10 @@ TOXIC = 0.7
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents below the toxicity threshold."""
-    scored = toxicity.score_toxicity(docs, jobs.toxicity_model(spark, folder), score="_toxicity")
-    return scored.filter(F.col("_toxicity") < TOXIC).select(*docs.columns)
+    """Documents below the toxicity threshold; a null text is an empty one."""
+    score = unused(docs, "toxicity")
+    scored = toxicity.score_toxicity(docs, jobs.toxicity_model(spark, folder), score=score)
+    return scored.filter(F.col(score) < TOXIC).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,19 +29,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows are told apart by a stored number, as ids may be null or repeated; a null id comes last.
     """
-    place = new_job_folder(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(place)
+    place, row = new_job_folder(spark, "numbered"), unused(docs, "row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(place)
     numbered = spark.read.parquet(place)
-    classes = shingle_join.link_documents(numbered.select(F.col("_row").alias("id"), "text")).withColumnRenamed("id", "_row")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    kept = numbered.select("_row", "doc_id").join(classes, "_row").groupBy("component").agg(F.min(order).alias("first"))
-    return numbered.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    classes = shingle_join.link_documents(numbered.select(F.col(row).alias("id"), "text"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    kept = numbered.select(F.col(row).alias("id"), order.alias("order")).join(classes, "id").groupBy("component").agg(F.min("order").alias("first"))
+    return numbered.join(kept.select(F.col("first.row").alias(row)), row, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    found = decontamination.find_passages(docs, read_table(spark, folder, "benchmark"), found="_items")
-    return found.filter(F.size("_items") == 0).select(*docs.columns)
+    """Documents without a passage of the benchmark; a null text holds none."""
+    items = unused(docs, "items")
+    found = decontamination.find_passages(docs, read_table(spark, folder, "benchmark"), found=items)
+    return found.filter(F.size(items) == 0).select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,7 +51,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each text, in place of the text."""
+    """Token ids of each text, in place of the text; a null text has none."""
     encoded = bpe.encode_texts(docs, jobs.rank_file())
     return without(encoded, ["text"]).withColumn("n_tokens", F.size("tokens").cast("long"))
 
