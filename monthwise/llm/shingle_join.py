@@ -12,7 +12,7 @@ sorted arrays of hashes. Equal sets are compared once, and so are keys with the
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from monthwise.llm.common import slices
 from monthwise.llm.components import connected
 from monthwise.llm.tiles import in_tiles, spread
 from monthwise.llm.words import word_hashes
+from monthwise.sources.storage import new_job_folder
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of a bitmap at most; it has four or more for each shingle up to that.
@@ -117,18 +118,17 @@ def _sets(docs: DataFrame, width: int, rule: Rule) -> DataFrame:
 
 
 def _arrays(docs: DataFrame, width: int) -> DataFrame:
-    """(id, bits, shingles) of the documents to compare."""
+    """(id, n_shingles, bits, shingles) of the documents to compare."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, [8 * len(x or "") for x in whole.column(1).to_pylist()]):
                 found = [shingles(t, width) for t in batch.column(1).to_pylist()]
                 bits = [bitmap(f, min(MOST_BITS, 1 << max(6, (4 * len(f)).bit_length()))) for f in found]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(bits, pa.binary()), pa.array([f.tobytes() for f in found], pa.binary())], names=["id", "bits", "shingles"]
-                )
+                made = [pa.array([*map(len, found)], pa.int64()), pa.array(bits, pa.binary()), pa.array([f.tobytes() for f in found], pa.binary())]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=["id", "n_shingles", "bits", "shingles"])
 
-    return docs.select("id", "text").mapInArrow(run, "id long, bits binary, shingles binary")
+    return docs.select("id", "text").mapInArrow(run, "id long, n_shingles long, bits binary, shingles binary")
 
 
 def _bounded(rule: Rule, one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
@@ -164,25 +164,35 @@ def _folded(bits: np.ndarray, words: int) -> np.ndarray:
     return np.bitwise_or.reduce(bits.reshape(-1, words), axis=0)
 
 
-def _tested(pairs: DataFrame, members: DataFrame, column: str, test) -> DataFrame:
-    """The pairs (a, b) for which `test` holds, given that column's bytes and the sizes of both."""
+def _tested(pairs: DataFrame, members: DataFrame, column: str, test: Callable[[np.ndarray, np.ndarray, int, int], bool]) -> DataFrame:
+    """The distinct pairs (a, b) for which `test` holds, given that column's bytes and the sizes of both.
+
+    The pairs are stored, so that Spark knows their size and sends them to the members while they are few. Only
+    what a pair needs then travels to it.
+    """
+    place = new_job_folder(pairs.sparkSession, "pairs")
+    pairs.distinct().write.parquet(place)
+    pairs = pairs.sparkSession.read.schema("a long, b long").parquet(place)
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
+    met = ends.join(members.select("id", "n_shingles", F.col(column).alias("held")), "id").repartition("a", "b").sortWithinPartitions("a", "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
-            keep = [
-                bool(test(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), m.as_py(), n.as_py()))
-                for x, m, y, n in zip(*batch.columns[2:], strict=True)
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            out = []
+            for a, b, held, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3).to_pylist(), strict=True):
+                held = np.frombuffer(held.as_buffer(), np.uint64)
+                if last and last[:2] == (a, b) and test(last[2], held, last[3], n):
+                    out.append((a, b))
+                last = (a, b, held, n)
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    sets = members.select("id", column, "n_shingles")
-    both = pairs.join(sets.toDF("a", "x", "m"), "a").join(sets.toDF("b", "y", "n"), "b")
-    return both.select("a", "b", "x", "m", "y", "n").mapInArrow(run, "a long, b long")
+    return met.select("a", "b", "held", "n_shingles").mapInArrow(run, "a long, b long")
 
 
 def _decided(pairs: DataFrame, members: DataFrame, rule: Rule) -> DataFrame:
     """The pairs whose sorted arrays overlap enough."""
-    return _tested(pairs, members, "shingles", lambda x, y, m, n: rule.linked(len(np.intersect1d(x, y, assume_unique=True)), m + n))
+    return _tested(pairs, members, "shingles", lambda x, y, m, n: bool(rule.linked(len(np.intersect1d(x, y, assume_unique=True)), m + n)))
 
 
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -197,29 +207,27 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     sets = _sets(docs, width, rule).checkpoint()
     copies = sets.filter("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min("id").alias("first"))
     firsts = sets.join(copies.select(F.col("first").alias("id")), "id", "left_semi")
-    keys = firsts.select("id", F.explode("keys").alias("key"))
+    keys = firsts.select("id", F.explode("keys").alias("key")).repartition("key")  # counted and joined where they lie
     held = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"held{i}") for i in (0, 1)]  # tell sets of documents apart
     groups = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"), *held).filter("n > 1")
     groups = groups.groupBy("n", "least", "held0", "held1").agg(F.min("key").alias("key")).select("key", "least")
-    grouped = keys.join(groups, "key").checkpoint()
-    members = (
-        _arrays(docs.join(grouped.select("id").distinct(), "id", "left_semi"), width)
-        .join(sets.select("id", "n_shingles"), "id")
-        .dropDuplicates(["id"])
-        .checkpoint()
-    )
+    place = new_job_folder(docs.sparkSession, "shared-keys")
+    keys.join(groups, "key").write.parquet(f"{place}/grouped")
+    grouped = docs.sparkSession.read.parquet(f"{place}/grouped")
+    grouped.select("id").distinct().write.parquet(f"{place}/ids")  # Spark sends them to the texts while they are few
+    members = _arrays(docs.join(docs.sparkSession.read.parquet(f"{place}/ids"), "id", "left_semi"), width).checkpoint()
 
     def may_link(x: np.ndarray, y: np.ndarray, m: int, n: int) -> bool:
         least = min(len(x), len(y))
-        return _bounded(rule, _folded(x, least), _folded(y, least), m, n)
+        return bool(_bounded(rule, _folded(x, least), _folded(y, least), m, n))
 
-    stars = _tested(grouped.filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct(), members, "bits", may_link)
+    stars = _tested(grouped.filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")), members, "bits", may_link)
     links = _decided(stars, members, rule).checkpoint()
     known = members.join(connected(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = grouped.join(known.select("id", "component"), "id").groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / rule.step)
     left = grouped.join(apart.filter("x < y").select("key"), "key").join(known, "id").select("key", "id", "n_shingles", "bits", "component", band.alias("size"))
-    pairs = in_tiles(spread(left, "key", band="size"), _possible(rule), "a long, b long").distinct()
+    pairs = in_tiles(spread(left, "key", band="size"), _possible(rule), "a long, b long")
     classes = connected(links.unionByName(_decided(pairs, members, rule)))
     classes = copies.join(classes, F.col("first") == F.col("id"), "left").select("set_hash", "n_shingles", F.coalesce("component", "first").alias("component"))
     return sets.select("id", "n_shingles", "set_hash").join(classes, ["set_hash", "n_shingles"], "left").select(
