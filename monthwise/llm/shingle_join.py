@@ -71,8 +71,9 @@ class Rule:
         return 100 * shared >= self.percent * (sizes - shared)
 
 
-def bitmap(found: np.ndarray, bits: int) -> bytes:
-    """One bit for each shingle's hash."""
+def bitmap(found: np.ndarray) -> bytes:
+    """One bit for each shingle's hash, of four to eight times as many."""
+    bits = min(MOST_BITS, 1 << max(6, (4 * len(found)).bit_length()))
     set_ = np.zeros(bits, bool)
     set_[(found >> np.uint64(8)) & np.uint64(bits - 1)] = True
     return np.packbits(set_, bitorder="little").tobytes()
@@ -117,18 +118,23 @@ def _sets(docs: DataFrame, width: int, rule: Rule) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, "id long, n_shingles long, set_hash binary, keys array<long>")
 
 
-def _arrays(docs: DataFrame, width: int) -> DataFrame:
-    """(id, n_shingles, bits, shingles) of the documents to compare."""
+def _computed(docs: DataFrame, ids: DataFrame, width: int, make: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """(id, n_shingles, held) of the documents with these ids; `held` is made from the sorted hashes.
+
+    The ids are stored, so that Spark knows their size and sends them to the texts while they are few.
+    """
+    place = new_job_folder(docs.sparkSession, "ids")
+    ids.select("id").distinct().write.parquet(place)
+    chosen = docs.select("id", "text").join(docs.sparkSession.read.schema(ids.select("id").schema).parquet(place), "id", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, [8 * len(x or "") for x in whole.column(1).to_pylist()]):
                 found = [shingles(t, width) for t in batch.column(1).to_pylist()]
-                bits = [bitmap(f, min(MOST_BITS, 1 << max(6, (4 * len(f)).bit_length()))) for f in found]
-                made = [pa.array([*map(len, found)], pa.int64()), pa.array(bits, pa.binary()), pa.array([f.tobytes() for f in found], pa.binary())]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=["id", "n_shingles", "bits", "shingles"])
+                made = [pa.array([*map(len, found)], pa.int64()), pa.array([*map(make, found)], pa.binary())]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=["id", "n_shingles", "held"])
 
-    return docs.select("id", "text").mapInArrow(run, "id long, n_shingles long, bits binary, shingles binary")
+    return chosen.mapInArrow(run, "id long, n_shingles long, held binary")
 
 
 def _bounded(rule: Rule, one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
@@ -142,7 +148,7 @@ def _possible(rule: Rule):
 
     def compare(rows: dict, second: np.ndarray | None) -> Iterator[pa.RecordBatch]:
         ids, sizes, known = (rows[n].to_numpy() for n in ("id", "n_shingles", "component"))
-        packed = [np.frombuffer(b, np.uint64) for b in rows["bits"].to_pylist()]
+        packed = [np.frombuffer(b, np.uint64) for b in rows["held"].to_pylist()]
         least = min(map(len, packed))
         bits = np.array([_folded(b, least) for b in packed])
         out_a, out_b = [], []
@@ -164,17 +170,13 @@ def _folded(bits: np.ndarray, words: int) -> np.ndarray:
     return np.bitwise_or.reduce(bits.reshape(-1, words), axis=0)
 
 
-def _tested(pairs: DataFrame, members: DataFrame, column: str, test: Callable[[np.ndarray, np.ndarray, int, int], bool]) -> DataFrame:
-    """The distinct pairs (a, b) for which `test` holds, given that column's bytes and the sizes of both.
-
-    The pairs are stored, so that Spark knows their size and sends them to the members while they are few. Only
-    what a pair needs then travels to it.
-    """
+def _tested(pairs: DataFrame, members: Callable[[DataFrame], DataFrame], test: Callable[[np.ndarray, np.ndarray, int, int], bool]) -> DataFrame:
+    """The distinct pairs (a, b) for which `test` holds, given the bytes and sizes that `members` has of both ids."""
     place = new_job_folder(pairs.sparkSession, "pairs")
     pairs.distinct().write.parquet(place)
     pairs = pairs.sparkSession.read.schema("a long, b long").parquet(place)
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
-    met = ends.join(members.select("id", "n_shingles", F.col(column).alias("held")), "id").repartition("a", "b").sortWithinPartitions("a", "b")
+    met = ends.join(members(ends), "id").repartition("a", "b").sortWithinPartitions("a", "b")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
@@ -190,11 +192,6 @@ def _tested(pairs: DataFrame, members: DataFrame, column: str, test: Callable[[n
     return met.select("a", "b", "held", "n_shingles").mapInArrow(run, "a long, b long")
 
 
-def _decided(pairs: DataFrame, members: DataFrame, rule: Rule) -> DataFrame:
-    """The pairs whose sorted arrays overlap enough."""
-    return _tested(pairs, members, "shingles", lambda x, y, m, n: bool(rule.linked(len(np.intersect1d(x, y, assume_unique=True)), m + n)))
-
-
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(id, n_shingles, component) for rows (id, text).
 
@@ -210,25 +207,29 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     keys = firsts.select("id", F.explode("keys").alias("key")).repartition("key")  # counted and joined where they lie
     held = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"held{i}") for i in (0, 1)]  # tell sets of documents apart
     groups = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"), *held).filter("n > 1")
-    groups = groups.groupBy("n", "least", "held0", "held1").agg(F.min("key").alias("key")).select("key", "least")
+    groups = groups.groupBy("n", "least", "held0", "held1").agg(F.min("key").alias("key")).select("key", "least", "n")
     place = new_job_folder(docs.sparkSession, "shared-keys")
     keys.join(groups, "key").write.parquet(f"{place}/grouped")
     grouped = docs.sparkSession.read.parquet(f"{place}/grouped")
-    grouped.select("id").distinct().write.parquet(f"{place}/ids")  # Spark sends them to the texts while they are few
-    members = _arrays(docs.join(docs.sparkSession.read.parquet(f"{place}/ids"), "id", "left_semi"), width).checkpoint()
+    members = _computed(docs, grouped, width, bitmap).checkpoint()
 
     def may_link(x: np.ndarray, y: np.ndarray, m: int, n: int) -> bool:
         least = min(len(x), len(y))
         return bool(_bounded(rule, _folded(x, least), _folded(y, least), m, n))
 
-    stars = _tested(grouped.filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")), members, "bits", may_link)
-    links = _decided(stars, members, rule).checkpoint()
+    def decided(pairs: DataFrame) -> DataFrame:
+        """The pairs whose sorted arrays overlap enough."""
+        arrays = lambda ids: _computed(docs, ids, width, np.ndarray.tobytes)
+        return _tested(pairs, arrays, lambda x, y, m, n: bool(rule.linked(len(np.intersect1d(x, y, assume_unique=True)), m + n)))
+
+    stars = grouped.filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b"))
+    links = decided(_tested(stars, lambda ids: members, may_link)).checkpoint()
     known = members.join(connected(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = grouped.join(known.select("id", "component"), "id").groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    apart = grouped.filter("n > 2").join(known.select("id", "component"), "id").groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / rule.step)
-    left = grouped.join(apart.filter("x < y").select("key"), "key").join(known, "id").select("key", "id", "n_shingles", "bits", "component", band.alias("size"))
+    left = grouped.join(apart.filter("x < y").select("key"), "key").join(known, "id").select("key", "id", "n_shingles", "held", "component", band.alias("size"))
     pairs = in_tiles(spread(left, "key", band="size"), _possible(rule), "a long, b long")
-    classes = connected(links.unionByName(_decided(pairs, members, rule)))
+    classes = connected(links.unionByName(decided(pairs)))
     classes = copies.join(classes, F.col("first") == F.col("id"), "left").select("set_hash", "n_shingles", F.coalesce("component", "first").alias("component"))
     return sets.select("id", "n_shingles", "set_hash").join(classes, ["set_hash", "n_shingles"], "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")
