@@ -4,7 +4,7 @@ Candidates. All shingles have one order, the rarest first by a table of hashed c
 room for few shingles that one set lacks, so two linked sets share one of the first few of either.
 These are a document's keys, and only documents that share a key are compared.
 Comparison. Each document of a key first meets the one of the least id. Where that doesn't connect all
-of them, the key's documents meet in tiles of size bands. Each document brings a hashed bitmap; bits of
+of them, the key's documents meet in tiles of size bands, for one partner each and then for all. Each document brings a hashed bitmap; bits of
 one that the other lacks bound the overlap from above. Pairs that pass are decided by intersecting the
 sorted arrays of hashes. Equal sets are compared once, and so are keys with the same documents.
 """
@@ -26,7 +26,7 @@ from monthwise.llm.words import word_hashes
 from monthwise.sources.storage import new_job_folder
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
-#: Bits of a bitmap at most; it has four or more for each shingle up to that.
+#: Bits of a bitmap at most; it has one or more for each shingle up to that.
 MOST_BITS = 1 << 16
 #: Entries of the table of shingle counts, as a power of two. Any counts give right results; good ones save work.
 COUNT_BITS = 18
@@ -72,8 +72,8 @@ class Rule:
 
 
 def bitmap(found: np.ndarray) -> bytes:
-    """One bit for each shingle's hash, of four to eight times as many."""
-    bits = min(MOST_BITS, 1 << max(6, (4 * len(found)).bit_length()))
+    """One bit for each shingle's hash, of as many or up to twice as many."""
+    bits = min(MOST_BITS, 1 << max(6, len(found).bit_length()))
     set_ = np.zeros(bits, bool)
     set_[(found >> np.uint64(8)) & np.uint64(bits - 1)] = True
     return np.packbits(set_, bitorder="little").tobytes()
@@ -143,8 +143,11 @@ def _bounded(rule: Rule, one: np.ndarray, others: np.ndarray, size: int, sizes:
     return rule.linked(np.minimum(size - lacking, sizes - extra), size + sizes)
 
 
-def _possible(rule: Rule):
-    """Pairs of a tile that the bitmaps let pass, but for those known to be connected."""
+def _possible(rule: Rule, every: bool):
+    """Pairs of a tile that the bitmaps let pass, but for those known to be connected.
+
+    Unless `every`, one partner a document: the first in the tile that passes.
+    """
 
     def compare(rows: dict, second: np.ndarray | None) -> Iterator[pa.RecordBatch]:
         ids, sizes, known = (rows[n].to_numpy() for n in ("id", "n_shingles", "component"))
@@ -160,7 +163,11 @@ def _possible(rule: Rule):
                 out_a.append(np.full(len(found), ids[i]))
                 out_b.append(ids[found])
         if out_a:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out_a)), pa.array(np.concatenate(out_b))], names=["a", "b"])
+            a, b = np.concatenate(out_a), np.concatenate(out_b)
+            if not every and len(b):
+                b, first = np.unique(b, return_index=True)
+                a = a[first]
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     return compare
 
@@ -224,12 +231,15 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     stars = grouped.filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b"))
     links = decided(_tested(stars, lambda ids: members, may_link)).checkpoint()
-    known = members.join(connected(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = grouped.filter("n > 2").join(known.select("id", "component"), "id").groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    band = F.floor(F.log(F.col("n_shingles").cast("double")) / rule.step)
-    left = grouped.join(apart.filter("x < y").select("key"), "key").join(known, "id").select("key", "id", "n_shingles", "held", "component", band.alias("size"))
-    pairs = in_tiles(spread(left, "key", band="size"), _possible(rule), "a long, b long")
-    classes = connected(links.unionByName(decided(pairs)))
+    band = F.floor(F.log(F.col("n_shingles").cast("double")) / rule.step).alias("size")
+    for every in (False, True):  # what one partner each connects needs no further comparison
+        known = members.join(connected(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        ends = [F.min("component").alias("x"), F.max("component").alias("y")]
+        apart = grouped.filter("n > 2").join(known.select("id", "component"), "id").groupBy("key").agg(*ends).filter("x < y").select("key")
+        left = grouped.join(apart, "key").join(known, "id").select("key", "id", "n_shingles", "held", "component", band)
+        pairs = in_tiles(spread(left, "key", band="size"), _possible(rule, every), "a long, b long")
+        links = links.unionByName(decided(pairs)).checkpoint()
+    classes = connected(links)
     classes = copies.join(classes, F.col("first") == F.col("id"), "left").select("set_hash", "n_shingles", F.coalesce("component", "first").alias("component"))
     return sets.select("id", "n_shingles", "set_hash").join(classes, ["set_hash", "n_shingles"], "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")
