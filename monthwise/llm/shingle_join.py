@@ -26,7 +26,7 @@ from monthwise.llm.words import word_hashes
 from monthwise.sources.storage import new_job_folder
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
-#: Bits of a bitmap at most; it has one or more for each shingle up to that.
+#: Bits of a bitmap at most; it has two or more for each shingle up to that.
 MOST_BITS = 1 << 16
 #: Entries of the table of shingle counts, as a power of two. Any counts give right results; good ones save work.
 COUNT_BITS = 18
@@ -72,8 +72,8 @@ class Rule:
 
 
 def bitmap(found: np.ndarray) -> bytes:
-    """One bit for each shingle's hash, of as many or up to twice as many."""
-    bits = min(MOST_BITS, 1 << max(6, len(found).bit_length()))
+    """One bit for each shingle's hash, of two to four times as many; a short text has room for more."""
+    bits = min(MOST_BITS, 1 << max(9, (2 * len(found)).bit_length()))
     set_ = np.zeros(bits, bool)
     set_[(found >> np.uint64(8)) & np.uint64(bits - 1)] = True
     return np.packbits(set_, bitorder="little").tobytes()
@@ -232,11 +232,14 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     stars = grouped.filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b"))
     links = decided(_tested(stars, lambda ids: members, may_link)).checkpoint()
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / rule.step).alias("size")
-    for every in (False, True):  # what one partner each connects needs no further comparison
+    shared = grouped.filter("n > 2")  # two documents have met already
+    widest = shared.groupBy("id").agg(F.max(F.struct("n", "key")).alias("widest")).select("id", "widest.key")
+    # One partner each, under the key that most share, connects most of what is alike. The rest meets under every key.
+    for every, met in ((False, shared.join(widest, ["id", "key"])), (True, shared)):
         known = members.join(connected(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
         ends = [F.min("component").alias("x"), F.max("component").alias("y")]
-        apart = grouped.filter("n > 2").join(known.select("id", "component"), "id").groupBy("key").agg(*ends).filter("x < y").select("key")
-        left = grouped.join(apart, "key").join(known, "id").select("key", "id", "n_shingles", "held", "component", band)
+        apart = met.join(known.select("id", "component"), "id").groupBy("key").agg(*ends).filter("x < y").select("key")
+        left = met.join(apart, "key").join(known, "id").select("key", "id", "n_shingles", "held", "component", band)
         pairs = in_tiles(spread(left, "key", band="size"), _possible(rule, every), "a long, b long")
         links = links.unionByName(decided(pairs)).checkpoint()
     classes = connected(links)
