@@ -14,10 +14,9 @@ Plan shape, whatever the parameters:
    per procedure and month, checkpoints those counts (a small table) and reads
    the period from them, so the fact table is scanned once; without a
    checkpoint folder it falls back to a single-row min/max job, then counts;
-2. the fact table is filtered on the bare time column (pushed to Parquet),
-   semi-joined to the selected procedures when a selection narrows the
-   catalog, and aggregated to one row per procedure and month with partial
-   aggregation in every task;
+2. the fact table is filtered on the bare time column (pushed to Parquet) and
+   aggregated to one row per procedure and month with partial aggregation in
+   every task; counts are joined to the selected procedures afterwards;
 3. the small monthly counts are joined to the selected catalog and pivoted in
    a single aggregation (``year_report``); no dense grid, no cross join.
 """
