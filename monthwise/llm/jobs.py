@@ -129,7 +129,7 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model of those that aren't held out."""
     docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text", (~held_out(5)).alias("train"))
-    scored = suffix_tree.score_texts(docs, suffix_tree.fit(docs.filter("train")))
+    scored = suffix_tree.score_texts(docs)
     return scored.select(F.col("id").alias("doc_id"), (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -1,172 +1,230 @@
-"""Language model of texts: a probabilistic suffix tree over characters.
+"""Language model of texts: a probabilistic suffix tree over words.
 
-A context is kept when it is frequent enough and its next symbols diverge from those of the
-context without its oldest symbol. Distributions are smoothed by that shorter context's. Each
-symbol is scored by the longest kept context that precedes it.
+A context is the one or more words before a word. It is kept when it was seen more than once and the
+words after it diverge significantly from those after the context without its oldest word. Its
+distribution is smoothed by that shorter context's, and so on down to the plain word counts, so a
+kept context always has all its suffixes. Each word is scored by the longest kept context before it.
 
-Texts are read as words with A-Z lowered, one space between them and an end. Symbols are classes
-of bytes: common ones alone, the rest together, where a byte costs its share of the class.
+The tree is as large as the corpus makes it and never lies in one place. Texts are stored in blocks.
+A block sends the sorted hashes of its word sequences to shards, each with a share of all hashes; a
+shard adds up what blocks say about a sequence and answers each block in the order of its hashes.
 """
 
 from __future__ import annotations
 
+import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.common import slices
 from monthwise.llm.words import word_hashes
-
-#: Bytes with a class of their own: the end, space, letters, common marks, digits' and accents' usual bytes.
-ALONE = b"\n abcdefghijklmnopqrstuvwxyz.,-'!%&*#$|\xc3" + bytes.fromhex("a4b6bc9fa9a8aaa7b1adb3a1baa0a2aeb4bb")
-CLASSES = 64
-CLASS = np.full(256, len(ALONE), np.uint8)
-CLASS[np.frombuffer(ALONE, np.uint8)] = np.arange(len(ALONE))
-#: log10 of a byte's share of its class.
-SHARE = np.where(CLASS == len(ALONE), -np.log10((CLASS == len(ALONE)).sum()), 0.0)
-
-#: Longest context, the least share of all symbols that one must precede (so there are at most
-#: DEPTH / LEAST_SHARE), and the least divergence in nats, weighed by that share.
-DEPTH, LEAST_SHARE, LEAST_DIVERGENCE = 5, 4e-6, 2e-8
-#: Bytes of text that share one dictionary of word counts.
+from monthwise.sources.storage import new_job_folder
+
+#: Longest context, in words.
+DEPTH = 2
+#: Nats that a context must gain for each different word after it: chi-square of one degree at 5%, halved.
+SIGNIFICANT = 1.92
+#: The shorter context's distribution weighs as much as this power of the context's occurrences, which is
+#: about how the number of different words after it grows.
+VARIETY = 0.9
+#: Bytes of text in a block.
 BLOCK_BYTES = 16_000_000
+#: Most buckets of a Spark table.
+MOST_BUCKETS = 100_000
+END = np.uint64(0x5851F42D4C957F2D)
+
+
+class Sequences:
+    """The word sequences of some texts, each text followed by an end."""
+
+    def __init__(self, texts: list[str | None]) -> None:
+        words = []
+        for text in texts:
+            words += [word_hashes((text or "").encode().lower()), np.array([END])]
+        word = np.concatenate(words) | np.uint64(1)  # odd: single words; even: longer sequences
+        self.sizes = np.array([len(w) + 1 for w in words[::2]])
+        self.first = np.append(0, np.cumsum(self.sizes)[:-1])
+        place = np.arange(len(word)) - np.repeat(self.first, self.sizes)
+        runs = [word]
+        for _ in range(DEPTH):
+            before = np.append(END | np.uint64(1), runs[-1][:-1])  # a text begins after an end
+            x = (before ^ (before >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + word
+            x = (x ^ (x >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
+            runs.append((x ^ (x >> np.uint64(32))) & ~np.uint64(1))
+        #: Whether a text has a context of each length before each word.
+        self.has = [place >= length - 1 for length in range(DEPTH + 1)]
+        self.keys, at = np.unique(np.concatenate([r[h] for r, h in zip(runs, self.has, strict=True)]), return_inverse=True)
+        #: For each length of context, where `keys` has it together with the word; -1 without such a context.
+        self.at = []
+        for has in self.has:
+            self.at.append(np.full(len(word), -1, np.int64))
+            self.at[-1][has], at = at[: has.sum()], at[has.sum() :]
+        self.end = int(np.searchsorted(self.keys, END | np.uint64(1)))
+
+    def context(self, length: int) -> np.ndarray:
+        """Where `keys` has the context of this length before each word."""
+        return np.append(self.end, self.at[length - 1][:-1])
+
+    def chances(self, counts: np.ndarray, kinds: int, total: int) -> list[np.ndarray]:
+        """Probability of each word after its context of each length, all smoothed by the shorter one."""
+        out = [(counts[self.at[0]] + 0.5) / (total + 0.5 * (kinds + 1))]
+        for length in range(1, DEPTH + 1):
+            seen = np.where(self.has[length], counts[self.context(length)], 0)
+            both = np.where(self.has[length], counts[self.at[length]], 0)
+            weight = np.maximum(1, seen**VARIETY)
+            out.append((both + weight * out[-1]) / (seen + weight))
+        return out
+
+    def divergence(self, counts: np.ndarray, kinds: int, total: int, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(index, gain): contexts seen more than once, and what these texts' learned words add to their test.
+
+        Over all texts, a context's gains add up to the nats by which it predicts its next words better
+        than the shorter context does, less SIGNIFICANT for each different one.
+        """
+        chances, gain, asked = self.chances(counts, kinds, total), np.zeros(len(self.keys)), np.zeros(len(self.keys), bool)
+        for length in range(1, DEPTH + 1):
+            context = self.context(length)
+            able = self.has[length] & (counts[context] > 1)
+            asked[context[able]] = True
+            able &= learned
+            nats = np.log(chances[length][able] / chances[length - 1][able]) - SIGNIFICANT / counts[self.at[length][able]]
+            gain += np.bincount(context[able], nats, len(gain))
+        index = np.flatnonzero(asked)
+        return index, np.round(gain[index] * 1024) / 1024  # so that sums don't depend on their order
+
+    def scores(self, counts: np.ndarray, kinds: int, total: int, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probability of each text by plain word counts, and by the longest kept contexts."""
+        chances = self.chances(counts, kinds, total)
+        best = chances[0]
+        for length in range(1, DEPTH + 1):
+            best = np.where(self.has[length] & kept[self.context(length)], chances[length], best)
+        return np.add.reduceat(np.log10(chances[0]), self.first), np.add.reduceat(np.log10(best), self.first)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return zlib.compress(values.astype(np.float64).tobytes(), 1)
+
+
+def _unpacked(values: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zlib.decompress, values)), np.float64)
+
+
+def _letters(block: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.Table:
+    """What a block tells each shard; `keys` are sorted, and a shard has a range of them."""
+    shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    edges = np.flatnonzero(np.diff(shard, prepend=-1))
+    ends = np.append(edges, len(keys))[1:]
+    return pa.table(
+        {
+            "shard": pa.array(shard[edges]),
+            "block": pa.array(np.full(len(edges), block)),
+            "keys": pa.array([keys[a:b].tobytes() for a, b in zip(edges, ends, strict=True)], pa.binary()),
+            "said": pa.array([_packed(values[a:b]) for a, b in zip(edges, ends, strict=True)], pa.binary()),
+        }
+    )
+
+
+def _answers(letters: pa.Table) -> pa.Table:
+    """The sum of what all blocks said about each key, to each block; and the words counted, in one row."""
+    keys = [np.frombuffer(k, np.uint64) for k in letters["keys"].to_pylist()]
+    key, at = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(at, _unpacked(letters["said"].to_pylist()), len(key))
+    words = total[(key & np.uint64(1) == 1) & (total > 0)]
+    sums = np.split(total[at], np.cumsum([len(k) for k in keys])[:-1])
+    once = np.arange(len(keys)) == 0
+    return pa.table(
+        {
+            "shard": letters["shard"],
+            "block": letters["block"],
+            "sums": pa.array([_packed(s) for s in sums], pa.binary()),
+            "kinds": pa.array(once * len(words)),
+            "total": pa.array(once * int(words.sum())),
+        }
+    )
+
+
+LETTER = "shard long, block long, keys binary, said binary"
+ANSWER = "shard long, block long, sums binary, kinds long, total long"
+
+
+def _read(answers: pa.Table) -> np.ndarray:
+    """A block's answers in the order of its keys."""
+    rows = sorted(zip(answers["shard"].to_pylist(), answers["sums"].to_pylist(), strict=True))
+    return _unpacked([sums for _, sums in rows])
+
+
+def _stored(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The texts in blocks, in a table bucketed by block so that no later step moves them; and the number of shards."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = 0
+        for batch in batches:
+            sizes = np.array([len(t or "") for t in batch.column(1).to_pylist()], np.int64)
+            part = (size + np.cumsum(sizes) - sizes) // block_bytes
+            size += int(sizes.sum())
+            blocks = pa.array(np.asarray(batch.column(3)) * (1 << 32) + part)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], blocks], names=["id", "text", "train", "block"])
+
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = size // block_bytes + 1
+    rows = docs.select("id", "text", F.coalesce("train", F.lit(False)).alias("train"), F.spark_partition_id().cast("long").alias("task"))
+    name = f"texts_{uuid.uuid4().hex}"
+    rows = rows.mapInArrow(place, "id long, text string, train boolean, block long")
+    rows.write.bucketBy(min(2 * shards, MOST_BUCKETS), "block").option("path", new_job_folder(docs.sparkSession, "texts")).saveAsTable(name, format="parquet")
+    return docs.sparkSession.table(name), shards
 
 
-def symbols(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of the texts, each after DEPTH ends; the index of each real byte; where each text begins among these."""
-    parts = [b" ".join((t or "").encode().lower().split()) + b"\n" for t in texts]
-    data = np.frombuffer(b"".join(b"\n" * DEPTH + p for p in parts), np.uint8)
-    sizes = np.array([len(p) for p in parts])
-    first = np.append(0, np.cumsum(sizes)[:-1])
-    real = np.arange(sizes.sum()) + np.repeat((np.arange(len(parts)) + 1) * DEPTH, sizes)
-    return data, real, first
-
-
-def _counts(docs: DataFrame) -> DataFrame:
-    """(gram, n): how often each DEPTH + 1 symbols follow each other."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, [len(x or "") for x in whole.column(0).to_pylist()]):
-                data, real, _ = symbols(batch.column(0).to_pylist())
-                code, classes = np.zeros(len(real), np.int64), CLASS[data]
-                for back in range(DEPTH, -1, -1):
-                    code = code << 6 | classes[real - back]
-                gram, n = np.unique(code, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], names=["gram", "n"])
-
-    return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-class SuffixTree:
-    """Kept contexts, by their symbols from the newest to the oldest, with log10 probabilities."""
-
-    def __init__(self, contexts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
-        """contexts: for each length, the context, next symbol and count of what follows what."""
-        self.child = np.zeros((1, CLASSES), np.int32)
-        _, symbol, n = contexts[0]
-        root = np.full(CLASSES, 0.5)
-        np.add.at(root, symbol, n)
-        total = max(1.0, root.sum() - CLASSES / 2)
-        chances = (root / root.sum())[None]
-        nodes = {0: 0}  # context of the length before: its node
-        for length in range(1, len(contexts)):
-            code, symbol, n = contexts[length]
-            shorter, nodes, new = nodes, {}, []
-            kept, where = np.unique(code, return_inverse=True)
-            table = np.zeros((len(kept), CLASSES))
-            table[where, symbol] = n
-            seen, kinds = table.sum(axis=1), (table > 0).sum(axis=1)
-            parent = np.array([shorter.get(int(c) & ((1 << 6 * (length - 1)) - 1), -1) for c in kept], np.int64)
-            before = chances[parent]
-            smooth = (table + kinds[:, None] * before) / (seen + kinds)[:, None]
-            apart = (smooth * np.log(smooth / before)).sum(axis=1) * seen / total
-            new = np.flatnonzero((parent >= 0) & (apart >= LEAST_DIVERGENCE))
-            ids = len(chances) + np.arange(len(new))
-            self.child = np.concatenate([self.child, np.zeros((len(new), CLASSES), np.int32)])
-            self.child[parent[new], kept[new] >> 6 * (length - 1)] = ids
-            chances = np.concatenate([chances, smooth[new]])
-            nodes = dict(zip(kept[new].tolist(), ids.tolist(), strict=True))
-        self.chance = np.log10(chances).astype(np.float32)
-
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        """log10 probability of each text."""
-        data, real, first = symbols(texts)
-        classes, out = CLASS[data], SHARE[data[real]]
-        flat, chance = self.child.ravel(), self.chance.ravel()
-        for a in range(0, len(real), 1 << 18):  # in the cache
-            at = real[a : a + (1 << 18)]
-            state = flat[classes[at - 1]]
-            going = np.flatnonzero(state)
-            for back in range(2, DEPTH + 1):
-                after = flat[state[going] * CLASSES + classes[at[going] - back]]
-                longer = after > 0
-                going = going[longer]
-                state[going] = after[longer]
-            out[a : a + (1 << 18)] += chance[state * CLASSES + classes[at]]
-        return np.add.reduceat(out, first) if len(first) else np.empty(0)
-
-
-def fit(docs: DataFrame) -> SuffixTree:
-    """Learn from all texts of `docs` (text). Without any, all symbols are equally likely."""
-    grams = _counts(docs).checkpoint()
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    contexts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    for length in range(DEPTH + 1):
-        context = F.shiftright("gram", 6).bitwiseAND(F.lit((1 << 6 * length) - 1)).alias("context")
-        counted = grams.groupBy(context, F.col("gram").bitwiseAND(F.lit(CLASSES - 1)).alias("symbol")).agg(F.sum("n").alias("n"))
-        frequent = counted.groupBy("context").agg(F.sum("n").alias("seen")).filter(F.col("seen") >= LEAST_SHARE * total)
-        rows = counted.join(frequent.select("context"), "context").toPandas()
-        contexts[length:] = [(rows["context"].to_numpy(np.int64), rows["symbol"].to_numpy(np.int64), rows["n"].to_numpy(float))]
-    return SuffixTree(contexts)
-
-
-def score_texts(docs: DataFrame, model: SuffixTree) -> DataFrame:
+def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(id, train, n_tokens, n_known, train_tokens, base_score, score) for rows (id, text, train).
 
-    `score` is the tree's log10 probability of the text. `base_score` is that of its words and end
-    drawn one by one with their frequency in rows where `train` is true, plus a half. Each block of
-    texts asks for the counts of its own words only. Null texts count as empty; ids may repeat.
+    The tree learns from rows where `train` is true. `score` is its log10 probability of the text.
+    `base_score` is that of the text's words and end drawn one by one with their frequency, plus a
+    half, in those rows. A-Z are lowered. Null texts count as empty, a null `train` as false; ids may
+    be null or repeat. Without learned rows both scores make all words equally likely.
     """
-    tree = docs.sparkSession.sparkContext.broadcast(model)
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    placed = docs.select("id", "text", "train", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(size // BLOCK_BYTES + 1)).alias("block"))
-
-    def words(table: pa.Table) -> pa.Table:
-        found, seen = [], []
-        for text, train in zip(table["text"].to_pylist(), table["train"].to_pylist(), strict=True):
-            found.append(word_hashes((text or "").encode().lower()))
-            seen.append(np.full(len(found[-1]), bool(train)))
-        word, where = np.unique(np.concatenate(found), return_inverse=True)
-        n = np.bincount(where, weights=np.concatenate(seen), minlength=len(word)).astype(np.int64)
-        return pa.table({"block": np.full(len(word), table["block"][0].as_py()), "word": word.view(np.int64), "n": n})
-
-    asked = placed.groupBy("block").applyInArrow(words, "block long, word long, n long").checkpoint()
-    counts = asked.groupBy("word").agg(F.sum("n").alias("n")).filter("n > 0")
-    ends = docs.filter("train").count()
-    held = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    kinds, total = held[0] + (ends > 0), held[1] + ends
-    known = asked.select("block", "word").join(counts, "word")
-
-    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        word = known["word"].to_numpy().view(np.uint64)
-        order = np.argsort(word)
-        word, n = np.append(word[order], np.uint64(0)), np.append(known["n"].to_numpy()[order], 0)
-        spread, rows = np.log10(total + 0.5 * (kinds + 1)), []
-        for text in texts["text"].to_pylist():
-            own = word_hashes((text or "").encode().lower())
-            at = np.searchsorted(word[:-1], own)
-            c = np.append(np.where(word[at] == own, n[at], 0), ends)
-            rows.append((len(c), int((c > 0).sum()), float((np.log10(c + 0.5) - spread).sum())))
-        n_tokens, n_known, base = zip(*rows, strict=True)
-        batches = texts.select(["text"]).combine_chunks().to_batches()
-        scores = [tree.value.score(p.column(0).to_pylist()) for b in batches for p in slices(b, [len(t or "") for t in b.column(0).to_pylist()])]
+    spark = docs.sparkSession
+    texts, shards = _stored(docs, block_bytes)
+    blocks = texts.groupBy("block")
+
+    def stored(answers: DataFrame, name: str) -> DataFrame:
+        place = new_job_folder(spark, name)
+        answers.write.parquet(place)
+        return spark.read.parquet(place)
+
+    def ask(rows: pa.Table) -> pa.Table:
+        found = Sequences(rows["text"].to_pylist())
+        learned = np.repeat(np.asarray(rows["train"]), found.sizes)
+        n = sum(np.bincount(at[learned & has], minlength=len(found.keys)) for at, has in zip(found.at, found.has, strict=True))
+        return _letters(rows["block"][0].as_py(), found.keys, n, shards)
+
+    counts = stored(blocks.applyInArrow(ask, LETTER).groupBy("shard").applyInArrow(_answers, ANSWER), "word-sequences")
+    kinds, total = counts.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
+
+    def test(rows: pa.Table, counts: pa.Table) -> pa.Table:
+        found = Sequences(rows["text"].to_pylist())
+        index, gain = found.divergence(_read(counts), kinds, total, np.repeat(np.asarray(rows["train"]), found.sizes))
+        return _letters(rows["block"][0].as_py(), found.keys[index], gain, shards)
+
+    tested = blocks.cogroup(counts.groupBy("block")).applyInArrow(test, LETTER).groupBy("shard").applyInArrow(_answers, ANSWER)
+    both = counts.withColumn("test", F.lit(False)).unionByName(tested.withColumn("test", F.lit(True)))
+
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        found = Sequences(rows["text"].to_pylist())
+        is_test = answers["test"].combine_chunks()
+        n = _read(answers.filter(pc.invert(is_test)))
+        index, _ = found.divergence(n, kinds, total, np.zeros(found.sizes.sum(), bool))
+        kept = np.zeros(len(found.keys), bool)
+        kept[index] = _read(answers.filter(is_test)) > 0
+        base, tree = found.scores(n, kinds, total, kept)
+        known = np.add.reduceat((n[found.at[0]] > 0).astype(np.int64), found.first)
         return pa.table(
-            {"id": texts["id"], "train": texts["train"], "n_tokens": n_tokens, "n_known": n_known, "train_tokens": [total] * len(rows), "base_score": base, "score": np.concatenate(scores)}
+            {"id": rows["id"], "train": rows["train"], "n_tokens": found.sizes, "n_known": known, "train_tokens": np.full(len(base), total), "base_score": base, "score": tree}
         )
 
     schema = "id long, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return placed.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score, schema)
+    return blocks.cogroup(both.groupBy("block")).applyInArrow(score, schema)

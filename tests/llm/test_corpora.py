@@ -135,17 +135,62 @@ def test_near_vectors_link_within_labels(spark):
     assert [found[i][1] for i in range(len(rows))] == _classes(len(rows), linked)
 
 
-def test_language_model_knows_its_texts_better_than_noise(spark):
+def _suffix_tree(texts, learned):
+    """Scores of all texts by a suffix tree that is held in dictionaries."""
+    words = [[None, *(t or "").lower().split(), None] for t in texts]  # None: the end, which also opens a text
+    after = {}
+    for w in (w for w, known in zip(words, learned, strict=True) if known):
+        for i in range(1, len(w)):
+            for length in range(min(i, suffix_tree.DEPTH) + 1):
+                after.setdefault(tuple(w[i - length : i]), Counter())[w[i]] += 1
+    plain = after.get((), Counter())
+
+    def chance(context, word):
+        if not context:
+            return (plain[word] + 0.5) / (plain.total() + 0.5 * (len(plain) + 1))
+        next_ = after.get(context, Counter())
+        weight = max(1, next_.total() ** suffix_tree.VARIETY)
+        return (next_[word] + weight * chance(context[1:], word)) / (next_.total() + weight)
+
+    def gain(context):
+        return sum(n * math.log(chance(context, w) / chance(context[1:], w)) - suffix_tree.SIGNIFICANT for w, n in after[context].items())
+
+    kept = {c for c in after if not c or (after[c].total() > 1 and gain(c) > 0)}
+
+    def score(w):
+        states = (next(c for n in range(min(i, suffix_tree.DEPTH), -1, -1) if (c := tuple(w[i - n : i])) in kept or not c) for i in range(1, len(w)))
+        return sum(math.log10(chance(c, w[i])) for i, c in enumerate(states, 1))
+
+    return [(len(w) - 1, sum(plain[x] > 0 for x in w[1:]), sum(math.log10(chance((), x)) for x in w[1:]), score(w)) for w in words], len(kept)
+
+
+@pytest.mark.parametrize("block", [200, 1_000_000])
+def test_language_model_equals_a_tree_in_dictionaries(spark, block):
     rng = random.Random(6)
-    texts = [" ".join(rng.choices(["stone", "river", "the", "water"], k=30)) for _ in range(60)] + ["qz xv kj" * 5, None, ""]
-    docs = spark.createDataFrame([(i, t, i < 50) for i, t in enumerate(texts)], "id long, text string, train boolean")
-    rows = {r.id: r for r in suffix_tree.score_texts(docs, suffix_tree.fit(docs.filter("train"))).collect()}
-    counts = Counter(w for t in texts[:50] for w in [*t.split(), ""])
-    total = sum(counts.values())
-    base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in [*texts[55].split(), ""])
-    assert abs(rows[55].base_score - base) < 1e-9 and rows[55].n_known == 31 and rows[55].train_tokens == total
-    assert rows[55].score / len(texts[55]) > rows[60].score / len(texts[60]) + 0.5
-    assert rows[61].n_tokens == rows[62].n_tokens == 1
+    texts = [None, "", " \n", "One", "one"]
+    for _ in range(60):
+        text = [rng.choice("abcdefgh")]
+        while rng.random() < 0.95:  # a letter mostly brings the next one
+            text.append(chr(97 + (ord(text[-1]) - 96) % 8) if rng.random() < 0.7 else rng.choice("abcdefghxyz\u0416"))
+        texts.append(" ".join(text))
+    texts += texts[5:9]
+    learned = [None if i == 7 else i % 4 != 1 for i in range(len(texts))]
+    expected, kept = _suffix_tree(texts, learned)
+    assert kept > 10
+    ids = [None, 3, 3, *range(3, len(texts))]
+    docs = spark.createDataFrame(list(zip(ids, texts, learned, strict=True)), "id long, text string, train boolean")
+    found = suffix_tree.score_texts(docs, block).collect()
+    rows = sorted((r.id is None, r.id or 0, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in found)
+    assert rows == sorted((i is None, i or 0, n, k, round(b, 6), round(s, 6)) for i, (n, k, b, s) in zip(ids, expected, strict=True))
+    unseen = [i for i, known in enumerate(learned) if not known]
+    assert sum(expected[i][3] for i in unseen) > sum(expected[i][2] for i in unseen)
+
+
+def test_language_model_without_texts_or_learned_rows(spark):
+    schema = "id long, text string, train boolean"
+    assert suffix_tree.score_texts(spark.createDataFrame([], schema)).collect() == []
+    row = suffix_tree.score_texts(spark.createDataFrame([(1, "a b", False)], schema)).first()
+    assert (row.n_tokens, row.n_known, row.train_tokens, row.score) == (3, 0, 0, row.base_score)
 
 
 def test_toxicity_of_unseen_texts(spark):
