@@ -32,6 +32,8 @@ SIGNIFICANT = 1.92
 #: The shorter context's distribution weighs as much as this power of the context's occurrences, which is
 #: about how the number of different words after it grows.
 VARIETY = 0.9
+#: Parts of a nat that gains are counted in.
+UNIT = 64
 #: Bytes of text in a block.
 BLOCK_BYTES = 16_000_000
 #: Most buckets of a Spark table.
@@ -84,7 +86,8 @@ class Sequences:
         """(index, gain): contexts seen more than once, and what these texts' learned words add to their test.
 
         Over all texts, a context's gains add up to the nats by which it predicts its next words better
-        than the shorter context does, less SIGNIFICANT for each different one.
+        than the shorter context does, less SIGNIFICANT for each different one. Gains are whole numbers of
+        1 / UNIT nats, so that sums don't depend on their order.
         """
         chances, gain, asked = self.chances(counts, kinds, total), np.zeros(len(self.keys)), np.zeros(len(self.keys), bool)
         for length in range(1, DEPTH + 1):
@@ -95,7 +98,7 @@ class Sequences:
             nats = np.log(chances[length][able] / chances[length - 1][able]) - SIGNIFICANT / counts[self.at[length][able]]
             gain += np.bincount(context[able], nats, len(gain))
         index = np.flatnonzero(asked)
-        return index, np.round(gain[index] * 1024) / 1024  # so that sums don't depend on their order
+        return index, np.round(gain[index] * UNIT)
 
     def scores(self, counts: np.ndarray, kinds: int, total: int, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 probability of each text by plain word counts, and by the longest kept contexts."""
@@ -107,11 +110,24 @@ class Sequences:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return zlib.compress(values.astype(np.float64).tobytes(), 1)
+    """Whole numbers in the smallest type that holds them."""
+    kind = np.result_type(np.min_scalar_type(int(values.min())), np.min_scalar_type(int(values.max())), np.int8)
+    return kind.char.encode() + zlib.compress(values.astype(kind).tobytes(), 1)
 
 
 def _unpacked(values: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(map(zlib.decompress, values)), np.float64)
+    return np.concatenate([np.empty(0), *(np.frombuffer(zlib.decompress(v[1:]), chr(v[0])) for v in values)])
+
+
+def _packed_keys(keys: np.ndarray) -> tuple[bytes, bytes]:
+    """Sorted keys as differences: their five low bytes, and the rest, which is mostly zero."""
+    planes = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+    return planes[:5].tobytes(), zlib.compress(planes[5:].tobytes(), 1)
+
+
+def _unpacked_keys(low: bytes, high: bytes) -> np.ndarray:
+    planes = np.frombuffer(low + zlib.decompress(high), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def _letters(block: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.Table:
@@ -119,11 +135,13 @@ def _letters(block: int, keys: np.ndarray, values: np.ndarray, shards: int) -> p
     shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
     edges = np.flatnonzero(np.diff(shard, prepend=-1))
     ends = np.append(edges, len(keys))[1:]
+    packed = [_packed_keys(keys[a:b]) for a, b in zip(edges, ends, strict=True)]
     return pa.table(
         {
             "shard": pa.array(shard[edges]),
             "block": pa.array(np.full(len(edges), block)),
-            "keys": pa.array([keys[a:b].tobytes() for a, b in zip(edges, ends, strict=True)], pa.binary()),
+            "low": pa.array([low for low, _ in packed], pa.binary()),
+            "high": pa.array([high for _, high in packed], pa.binary()),
             "said": pa.array([_packed(values[a:b]) for a, b in zip(edges, ends, strict=True)], pa.binary()),
         }
     )
@@ -131,7 +149,7 @@ def _letters(block: int, keys: np.ndarray, values: np.ndarray, shards: int) -> p
 
 def _answers(letters: pa.Table) -> pa.Table:
     """The sum of what all blocks said about each key, to each block; and the words counted, in one row."""
-    keys = [np.frombuffer(k, np.uint64) for k in letters["keys"].to_pylist()]
+    keys = list(map(_unpacked_keys, letters["low"].to_pylist(), letters["high"].to_pylist()))
     key, at = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(at, _unpacked(letters["said"].to_pylist()), len(key))
     words = total[(key & np.uint64(1) == 1) & (total > 0)]
@@ -148,7 +166,7 @@ def _answers(letters: pa.Table) -> pa.Table:
     )
 
 
-LETTER = "shard long, block long, keys binary, said binary"
+LETTER = "shard long, block long, low binary, high binary, said binary"
 ANSWER = "shard long, block long, sums binary, kinds long, total long"
 
 
