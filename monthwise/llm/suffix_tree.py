@@ -35,12 +35,32 @@ VARIETY = 0.9
 #: Parts of a nat that gains are counted in.
 UNIT = 64
 #: Bytes of text in a block.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 #: Most buckets of a Spark table.
 MOST_BUCKETS = 100_000
 END = np.uint64(0x5851F42D4C957F2D)
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and where each key is among them.
+
+    Keys are sorted with their places in the low bits, much faster than places alone can be. Keys that
+    differ only in those bits are put in order afterwards.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    mixed = np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64))
+    order = (mixed & low).astype(np.int64)
+    found = keys[order]
+    for top in np.unique(found[1:][found[1:] < found[:-1]] & ~low):
+        a, b = np.searchsorted(mixed, top), np.searchsorted(mixed, top | low, side="right")
+        order[a:b] = order[a:b][np.argsort(found[a:b])]
+        found[a:b] = keys[order[a:b]]
+    opens = np.append(True, found[1:] != found[:-1])
+    at = np.empty(len(keys), np.int64)
+    at[order] = np.cumsum(opens) - 1
+    return found[opens], at
+
+
 class Sequences:
     """The word sequences of some texts, each text followed by an end."""
 
@@ -60,7 +80,7 @@ class Sequences:
             runs.append((x ^ (x >> np.uint64(32))) & ~np.uint64(1))
         #: Whether a text has a context of each length before each word.
         self.has = [place >= length - 1 for length in range(DEPTH + 1)]
-        self.keys, at = np.unique(np.concatenate([r[h] for r, h in zip(runs, self.has, strict=True)]), return_inverse=True)
+        self.keys, at = distinct(np.concatenate([r[h] for r, h in zip(runs, self.has, strict=True)]))
         #: For each length of context, where `keys` has it together with the word; -1 without such a context.
         self.at = []
         for has in self.has:

@@ -186,6 +186,13 @@ def test_language_model_equals_a_tree_in_dictionaries(spark, block):
     assert sum(expected[i][3] for i in unseen) > sum(expected[i][2] for i in unseen)
 
 
+@pytest.mark.parametrize("most", [50, 3000, 1 << 63])
+def test_distinct_keys_of_sequences(most):
+    keys = np.random.default_rng(2).integers(0, most, 2000).astype(np.uint64)
+    for found, expected in zip(suffix_tree.distinct(keys), np.unique(keys, return_inverse=True), strict=True):
+        assert np.array_equal(found, expected)
+
+
 def test_language_model_without_texts_or_learned_rows(spark):
     schema = "id long, text string, train boolean"
     assert suffix_tree.score_texts(spark.createDataFrame([], schema)).collect() == []
