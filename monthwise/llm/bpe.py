@@ -24,8 +24,8 @@ from monthwise.llm.common import add_columns
 
 #: Texts are cut by this pattern first; tokens never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes of remembered pieces and of words, and pairs of tokens, per worker; beyond them each memory is emptied.
-#: Results don't change.
+#: Bytes of remembered pieces and of words, and pairs of tokens, per worker. Beyond them only the words of the
+#: last texts are kept, and no pairs. Results don't change.
 REMEMBERED, PAIRS = 24_000_000, 400_000
 #: Bytes of text encoded at once.
 SLICE = 2_000_000
@@ -207,6 +207,7 @@ class TextCoder(dict):
         self.coder = PrefixCoder.from_rank_file(content)
         self.pieces: dict[str, tuple[int, ...]] = {}
         self.held = {"pieces": 0, "words": 0}
+        self.recent: set[str] = set()
         self.split = regex.compile(SPLIT_PATTERN).findall
 
     def _cut(self, word: str) -> list[str]:
@@ -217,11 +218,16 @@ class TextCoder(dict):
             return [" " + word[:-1], word[-1]]
         return self.split(" " + word)
 
+    def _forget(self) -> None:
+        """Keep the words of the last texts only, as most of what comes next is among them."""
+        kept = {w: self[w] for w in self.recent if w in self}
+        self.clear()
+        self.update(kept)
+        self.pieces = {" " + w: ids for w, ids in kept.items() if w.isalpha()}
+        self.held = {"pieces": _memory(self.pieces), "words": _memory(kept)}
+
     def _learn(self, pieces: set[str]) -> None:
         """Encode the pieces not known yet."""
-        if self.held["pieces"] > REMEMBERED:
-            self.pieces.clear()
-            self.held["pieces"] = 0
         new = {p.encode() for p in pieces if p not in self.pieces}
         self.held["pieces"] += _memory(new)
         self.pieces.update((piece.decode(), ids) for piece, ids in self.coder.encode(new))
@@ -234,10 +240,10 @@ class TextCoder(dict):
             if i not in whole:
                 first, *words[i] = text.split(" ")
                 firsts[i] = self.split(first)
-        if self.held["words"] > REMEMBERED:
-            self.clear()
-            self.held["words"] = 0
-        cuts = {w: self._cut(w) for w in set(chain.from_iterable(words.values())) if w not in self}
+        if max(self.held.values()) > REMEMBERED:
+            self._forget()
+        self.recent = set(chain.from_iterable(words.values()))
+        cuts = {w: self._cut(w) for w in self.recent if w not in self}
         self.held["words"] += _memory(cuts)
         self._learn(set(chain.from_iterable(chain(whole.values(), firsts.values(), cuts.values()))))
         ids = self.pieces.__getitem__

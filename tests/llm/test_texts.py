@@ -56,6 +56,23 @@ def test_emptied_memories_change_nothing(monkeypatch):
         assert [list(ids) for ids in small.encode(texts)] == expected
 
 
+def test_full_memory_keeps_recent_words(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 1000)
+    with open(jobs.rank_file(), "rb") as file:
+        coder = bpe.TextCoder(file.read())
+    texts = ["so " + " ".join(f"unwordly{c} is{c}," for c in "abcdefgh")]
+    first = [list(ids) for ids in coder.encode(texts)]
+    assert coder.held["words"] > bpe.REMEMBERED
+    learned = []
+    monkeypatch.setattr(coder, "_cut", lambda word: learned.append(word) or bpe.TextCoder._cut(coder, word))
+    assert [list(ids) for ids in coder.encode([texts[0] + " newly"])] == [first[0] + list(coder["newly"])]
+    assert learned == ["newly"]
+    list(coder.encode(["so other"]))
+    assert set(coder) == {"newly", "other", *texts[0].split(" ")[1:]}
+    list(coder.encode(["so last"]))
+    assert set(coder) == {"other", "last"}
+
+
 def test_personal_data_in_plain_and_disguised_writing():
     # All names, addresses and numbers here are made up.
     for text, kind, found in [
