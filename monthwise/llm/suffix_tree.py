@@ -39,6 +39,10 @@ BLOCK_BYTES = 8_000_000
 #: Most buckets of a Spark table.
 MOST_BUCKETS = 100_000
 END = np.uint64(0x5851F42D4C957F2D)
+#: Bits of a longer sequence's hash that stay zero. A single word has all 64, so that plain word counts are exact.
+UNUSED = np.uint64(0xFF)
+#: Bytes of the difference between sorted hashes that are too random to compress, and the others.
+MIDDLE, OUTER = [1, 2, 3, 4], [0, 5, 6, 7]
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +81,7 @@ class Sequences:
             before = np.append(END | np.uint64(1), runs[-1][:-1])  # a text begins after an end
             x = (before ^ (before >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + word
             x = (x ^ (x >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
-            runs.append((x ^ (x >> np.uint64(32))) & ~np.uint64(1))
+            runs.append((x ^ (x >> np.uint64(32))) & ~UNUSED)
         #: Whether a text has a context of each length before each word.
         self.has = [place >= length - 1 for length in range(DEPTH + 1)]
         self.keys, at = distinct(np.concatenate([r[h] for r, h in zip(runs, self.has, strict=True)]))
@@ -140,14 +144,16 @@ def _unpacked(values: list[bytes]) -> np.ndarray:
 
 
 def _packed_keys(keys: np.ndarray) -> tuple[bytes, bytes]:
-    """Sorted keys as differences: their five low bytes, and the rest, which is mostly zero."""
+    """Sorted keys as differences: their bytes 1 to 4, and the rest, which is mostly zero."""
     planes = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
-    return planes[:5].tobytes(), zlib.compress(planes[5:].tobytes(), 1)
+    return planes[MIDDLE].tobytes(), zlib.compress(planes[OUTER].tobytes(), 1)
 
 
-def _unpacked_keys(low: bytes, high: bytes) -> np.ndarray:
-    planes = np.frombuffer(low + zlib.decompress(high), np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+def _unpacked_keys(middle: bytes, outer: bytes) -> np.ndarray:
+    read = np.frombuffer(middle + zlib.decompress(outer), np.uint8).reshape(8, -1)
+    planes = np.empty((read.shape[1], 8), np.uint8)
+    planes[:, MIDDLE + OUTER] = read.T
+    return np.cumsum(planes.view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def _letters(block: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.Table:
@@ -160,8 +166,8 @@ def _letters(block: int, keys: np.ndarray, values: np.ndarray, shards: int) -> p
         {
             "shard": pa.array(shard[edges]),
             "block": pa.array(np.full(len(edges), block)),
-            "low": pa.array([low for low, _ in packed], pa.binary()),
-            "high": pa.array([high for _, high in packed], pa.binary()),
+            "middle": pa.array([middle for middle, _ in packed], pa.binary()),
+            "outer": pa.array([outer for _, outer in packed], pa.binary()),
             "said": pa.array([_packed(values[a:b]) for a, b in zip(edges, ends, strict=True)], pa.binary()),
         }
     )
@@ -169,7 +175,7 @@ def _letters(block: int, keys: np.ndarray, values: np.ndarray, shards: int) -> p
 
 def _answers(letters: pa.Table) -> pa.Table:
     """The sum of what all blocks said about each key, to each block; and the words counted, in one row."""
-    keys = list(map(_unpacked_keys, letters["low"].to_pylist(), letters["high"].to_pylist()))
+    keys = list(map(_unpacked_keys, letters["middle"].to_pylist(), letters["outer"].to_pylist()))
     key, at = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(at, _unpacked(letters["said"].to_pylist()), len(key))
     words = total[(key & np.uint64(1) == 1) & (total > 0)]
@@ -186,7 +192,7 @@ def _answers(letters: pa.Table) -> pa.Table:
     )
 
 
-LETTER = "shard long, block long, low binary, high binary, said binary"
+LETTER = "shard long, block long, middle binary, outer binary, said binary"
 ANSWER = "shard long, block long, sums binary, kinds long, total long"
 
 
@@ -213,7 +219,7 @@ def _stored(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     rows = docs.select("id", "text", F.coalesce("train", F.lit(False)).alias("train"), F.spark_partition_id().cast("long").alias("task"))
     name = f"texts_{uuid.uuid4().hex}"
     rows = rows.mapInArrow(place, "id long, text string, train boolean, block long")
-    rows.write.bucketBy(min(2 * shards, MOST_BUCKETS), "block").option("path", new_job_folder(docs.sparkSession, "texts")).saveAsTable(name, format="parquet")
+    rows.write.bucketBy(min(2 * shards, MOST_BUCKETS), "block").options(path=new_job_folder(docs.sparkSession, "texts"), compression="zstd").saveAsTable(name, format="parquet")
     return docs.sparkSession.table(name), shards
 
 

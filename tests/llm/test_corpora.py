@@ -193,6 +193,14 @@ def test_distinct_keys_of_sequences(most):
         assert np.array_equal(found, expected)
 
 
+def test_word_sequences_are_sent_in_few_bytes():
+    rnd = random.Random(5)
+    found = suffix_tree.Sequences([" ".join(str(rnd.randrange(3000)) for _ in range(50_000))])
+    middle, outer = suffix_tree._packed_keys(found.keys)
+    assert (suffix_tree._unpacked_keys(middle, outer) == found.keys).all()
+    assert len(middle) + len(outer) < 5.7 * len(found.keys)
+
+
 def test_language_model_without_texts_or_learned_rows(spark):
     schema = "id long, text string, train boolean"
     assert suffix_tree.score_texts(spark.createDataFrame([], schema)).collect() == []
