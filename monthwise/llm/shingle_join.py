@@ -12,24 +12,27 @@ sorted arrays of hashes. Equal sets are compared once, and so are keys with the
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.llm.common import slices
 from monthwise.llm.components import connected
 from monthwise.llm.tiles import in_tiles, spread
 from monthwise.llm.words import word_hashes
-from monthwise.sources.storage import new_job_folder
+from monthwise.sources.storage import stored
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of a bitmap at most; it has two or more for each shingle up to that.
 MOST_BITS = 1 << 16
 #: Entries of the table of shingle counts, as a power of two. Any counts give right results; good ones save work.
 COUNT_BITS = 18
+#: Ids that are sent to every task at most.
+MOST_SENT = 1 << 18
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -66,7 +69,7 @@ class Rule:
         rarest = np.argsort(counts[found >> np.uint64(64 - COUNT_BITS)], kind="stable")  # found is sorted by hash
         return found[rarest[: alone + 1]]
 
-    def linked(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def linked(self, shared: np.ndarray | Column, sizes: np.ndarray | Column) -> np.ndarray | Column:
         """Whether sets with these overlaps, and these sums of sizes, link."""
         return 100 * shared >= self.percent * (sizes - shared)
 
@@ -80,61 +83,76 @@ def bitmap(found: np.ndarray) -> bytes:
 
 
 def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
-    """How many documents' shingles fall on each entry of the table; each task adds up its own first."""
+    """How many documents' shingles fall on each entry of the table.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Each task adds up its own first, and hands the table on in blocks that are summed apart.
+    """
+    block = 1 << COUNT_BITS - 6
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
+        for whole in batches:
+            for batch in slices(whole, _text_bytes(whole, 0)):
+                found = [shingles(text, width) for text in batch.column(0).to_pylist()]
+                counts += np.bincount((np.concatenate(found) >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
+        if counts.any():
+            yield blocks({i: counts[i * block : (i + 1) * block] for i in range(len(counts) // block)})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for text in batch.column(0):
-                np.add.at(counts, shingles(text.as_py(), width) >> np.uint64(64 - COUNT_BITS), 1)
-        at = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(counts[at])], names=["entry", "n"])
+            for i, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                sums[i] = sums.get(i, 0) + np.frombuffer(counts, np.int64)
+        yield blocks(sums)
+
+    def blocks(found: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([*found], pa.int32()), pa.array([x.tobytes() for x in found.values()], pa.binary())], names=["block", "counts"])
 
-    summed = docs.select("text").mapInArrow(run, "entry int, n long").groupBy("entry").agg(F.sum("n").alias("n")).toPandas()
+    schema = "block int, counts binary"
     counts = np.zeros(1 << COUNT_BITS, np.int64)
-    counts[summed["entry"]] = summed["n"]
+    for i, held in docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect():
+        counts[i * block : (i + 1) * block] = np.frombuffer(held, np.int64)
     return counts
 
 
+def _text_bytes(batch: pa.RecordBatch, column: int) -> list[int]:
+    return pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+
+
+def _lists(found: list[np.ndarray]) -> pa.ListArray:
+    ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found).view(np.int64)))
+
+
 def _sets(docs: DataFrame, width: int, rule: Rule) -> DataFrame:
-    """(id, n_shingles, set_hash, keys) of every document."""
+    """(id, n_shingles, set_hash, held, keys) of every document; `held` is its bitmap."""
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, [len(x or "") for x in whole.column(1).to_pylist()]):
-                sizes, hashes, keys = [], [], []
-                for text in batch.column(1).to_pylist():
-                    found = shingles(text, width)
-                    sizes.append(len(found))
-                    hashes.append(mixed(found).sum().tobytes() + mixed(found ^ ODD).sum().tobytes())
-                    keys.append(rule.keys(found, counts.value).view(np.int64) if len(found) else np.empty(0, np.int64))
-                ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
-                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), lists], names=["id", "n_shingles", "set_hash", "keys"]
-                )
-
-    return docs.select("id", "text").mapInArrow(run, "id long, n_shingles long, set_hash binary, keys array<long>")
-
-
-def _computed(docs: DataFrame, ids: DataFrame, width: int, make: Callable[[np.ndarray], bytes]) -> DataFrame:
-    """(id, n_shingles, held) of the documents with these ids; `held` is made from the sorted hashes.
-
-    The ids are stored, so that Spark knows their size and sends them to the texts while they are few.
-    """
-    place = new_job_folder(docs.sparkSession, "ids")
-    ids.select("id").distinct().write.parquet(place)
-    chosen = docs.select("id", "text").join(docs.sparkSession.read.schema(ids.select("id").schema).parquet(place), "id", "left_semi")
+            for batch in slices(whole, _text_bytes(whole, 1)):
+                found = [shingles(text, width) for text in batch.column(1).to_pylist()]
+                hashes = [mixed(x).sum().tobytes() + mixed(x ^ ODD).sum().tobytes() for x in found]
+                keys = _lists([rule.keys(x, counts.value) if len(x) else x for x in found])
+                made = [pa.array([*map(len, found)], pa.int64()), pa.array(hashes, pa.binary()), pa.array([*map(bitmap, found)], pa.binary()), keys]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=["id", "n_shingles", "set_hash", "held", "keys"])
+
+    return docs.select("id", "text").mapInArrow(run, "id long, n_shingles long, set_hash binary, held binary, keys array<long>")
+
+
+def _arrays(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """(id, shingles) of the documents with these ids. Few ids are sent to the texts, so that those stay where they lie."""
+    ids = stored(ids.select("id").distinct(), "ids")
+    if ids.count() <= MOST_SENT:
+        ids = F.broadcast(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in slices(whole, [8 * len(x or "") for x in whole.column(1).to_pylist()]):
-                found = [shingles(t, width) for t in batch.column(1).to_pylist()]
-                made = [pa.array([*map(len, found)], pa.int64()), pa.array([*map(make, found)], pa.binary())]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=["id", "n_shingles", "held"])
+            for batch in slices(whole, _text_bytes(whole, 1)):
+                found = _lists([shingles(text, width) for text in batch.column(1).to_pylist()])
+                yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["id", "shingles"])
 
-    return chosen.mapInArrow(run, "id long, n_shingles long, held binary")
+    return docs.select("id", "text").join(ids, "id", "left_semi").mapInArrow(run, "id long, shingles array<long>")
 
 
 def _bounded(rule: Rule, one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
@@ -177,26 +195,36 @@ def _folded(bits: np.ndarray, words: int) -> np.ndarray:
     return np.bitwise_or.reduce(bits.reshape(-1, words), axis=0)
 
 
-def _tested(pairs: DataFrame, members: Callable[[DataFrame], DataFrame], test: Callable[[np.ndarray, np.ndarray, int, int], bool]) -> DataFrame:
-    """The distinct pairs (a, b) for which `test` holds, given the bytes and sizes that `members` has of both ids."""
-    place = new_job_folder(pairs.sparkSession, "pairs")
-    pairs.distinct().write.parquet(place)
-    pairs = pairs.sparkSession.read.schema("a long, b long").parquet(place)
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
-    met = ends.join(members(ends), "id").repartition("a", "b").sortWithinPartitions("a", "b")
+def _with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the columns of `rows` (id, ...) for both ids, named a_ and b_."""
+    for end in ("a", "b"):
+        pairs = pairs.join(rows.select(F.col("id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in rows.columns if c != "id"]), end)
+    return pairs
+
+
+def _may_link(pairs: DataFrame, members: DataFrame, rule: Rule) -> DataFrame:
+    """The pairs (a, b) that their bitmaps let pass."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
         for batch in batches:
-            out = []
-            for a, b, held, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3).to_pylist(), strict=True):
-                held = np.frombuffer(held.as_buffer(), np.uint64)
-                if last and last[:2] == (a, b) and test(last[2], held, last[3], n):
-                    out.append((a, b))
-                last = (a, b, held, n)
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], pa.int64()) for i in (0, 1)], names=["a", "b"])
+            passed = []
+            for x, y, m, n in zip(batch.column(2), batch.column(3), batch.column(4).to_pylist(), batch.column(5).to_pylist(), strict=True):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                least = min(len(x), len(y))
+                passed.append(bool(_bounded(rule, _folded(x, least), _folded(y, least), m, n)))
+            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
+
+    both = _with_both(pairs, members.select("id", "held", "n_shingles"))
+    return both.select("a", "b", "a_held", "b_held", "a_n_shingles", "b_n_shingles").mapInArrow(run, "a long, b long")
 
-    return met.select("a", "b", "held", "n_shingles").mapInArrow(run, "a long, b long")
+
+def _shared_keys(members: DataFrame) -> DataFrame:
+    """(key, id, n, least) for keys of two documents or more; of keys with the same documents, one is left."""
+    of_key = Window.partitionBy("key")
+    held = [F.bit_xor(F.xxhash64("id", F.lit(i))).over(of_key).alias(f"held{i}") for i in (0, 1)]  # tell sets of documents apart
+    keys = members.select("id", F.explode("keys").alias("key"))
+    groups = keys.select("id", F.count(F.lit(1)).over(of_key).alias("n"), F.min("id").over(of_key).alias("least"), *held).filter("n > 1")
+    return stored(groups.select(F.xxhash64("n", "least", "held0", "held1").alias("key"), "id", "n", "least").distinct(), "shared-keys")
 
 
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -208,41 +236,33 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     and blank texts have no shingles and link with nothing. Ids must be whole numbers.
     """
     rule = Rule(percent)
-    sets = _sets(docs, width, rule).checkpoint()
+    sets = stored(_sets(docs, width, rule), "sets")
     copies = sets.filter("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min("id").alias("first"))
-    firsts = sets.join(copies.select(F.col("first").alias("id")), "id", "left_semi")
-    keys = firsts.select("id", F.explode("keys").alias("key")).repartition("key")  # counted and joined where they lie
-    held = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"held{i}") for i in (0, 1)]  # tell sets of documents apart
-    groups = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"), *held).filter("n > 1")
-    groups = groups.groupBy("n", "least", "held0", "held1").agg(F.min("key").alias("key")).select("key", "least", "n")
-    place = new_job_folder(docs.sparkSession, "shared-keys")
-    keys.join(groups, "key").write.parquet(f"{place}/grouped")
-    grouped = docs.sparkSession.read.parquet(f"{place}/grouped")
-    members = _computed(docs, grouped, width, bitmap).checkpoint()
-
-    def may_link(x: np.ndarray, y: np.ndarray, m: int, n: int) -> bool:
-        least = min(len(x), len(y))
-        return bool(_bounded(rule, _folded(x, least), _folded(y, least), m, n))
+    members = stored(sets.join(copies.select(F.col("first").alias("id")), "id", "left_semi"), "members")
+    grouped = _shared_keys(members)
+    members = members.select("id", "n_shingles", "held")
 
     def decided(pairs: DataFrame) -> DataFrame:
-        """The pairs whose sorted arrays overlap enough."""
-        arrays = lambda ids: _computed(docs, ids, width, np.ndarray.tobytes)
-        return _tested(pairs, arrays, lambda x, y, m, n: bool(rule.linked(len(np.intersect1d(x, y, assume_unique=True)), m + n)))
-
-    stars = grouped.filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b"))
-    links = decided(_tested(stars, lambda ids: members, may_link)).checkpoint()
+        """The distinct pairs whose sets overlap enough."""
+        pairs = stored(pairs.distinct(), "pairs")
+        arrays = _arrays(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), width)
+        shared, sizes = F.size(F.array_intersect("a_shingles", "b_shingles")), F.size("a_shingles") + F.size("b_shingles")
+        return _with_both(pairs, arrays).filter(rule.linked(shared, sizes)).select("a", "b")
+
+    stars = grouped.filter("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
+    classes = connected(decided(_may_link(stars, members, rule)))
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / rule.step).alias("size")
+    of_key, of_id = Window.partitionBy("key"), Window.partitionBy("id")
     shared = grouped.filter("n > 2")  # two documents have met already
-    widest = shared.groupBy("id").agg(F.max(F.struct("n", "key")).alias("widest")).select("id", "widest.key")
+    widest = shared.withColumn("widest", F.max(F.struct("n", "key")).over(of_id)).filter("key = widest.key")
     # One partner each, under the key that most share, connects most of what is alike. The rest meets under every key.
-    for every, met in ((False, shared.join(widest, ["id", "key"])), (True, shared)):
-        known = members.join(connected(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        ends = [F.min("component").alias("x"), F.max("component").alias("y")]
-        apart = met.join(known.select("id", "component"), "id").groupBy("key").agg(*ends).filter("x < y").select("key")
-        left = met.join(apart, "key").join(known, "id").select("key", "id", "n_shingles", "held", "component", band)
-        pairs = in_tiles(spread(left, "key", band="size"), _possible(rule, every), "a long, b long")
-        links = links.unionByName(decided(pairs)).checkpoint()
-    classes = connected(links)
+    for every, met in ((False, widest), (True, shared)):
+        known = met.select("key", "id").join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        apart = known.withColumn("apart", F.min("component").over(of_key) < F.max("component").over(of_key)).filter("apart")
+        left = stored(apart.join(members, "id").select("key", "id", "n_shingles", "held", "component", band), "apart")
+        if not left.isEmpty():
+            pairs = in_tiles(spread(left, "key", band="size"), _possible(rule, every), "a long, b long")
+            classes = connected(decided(pairs).unionByName(classes.toDF("a", "b")))
     classes = copies.join(classes, F.col("first") == F.col("id"), "left").select("set_hash", "n_shingles", F.coalesce("component", "first").alias("component"))
     return sets.select("id", "n_shingles", "set_hash").join(classes, ["set_hash", "n_shingles"], "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")

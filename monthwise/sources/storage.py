@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,3 +43,10 @@ def ensure_checkpoint_folder(spark: SparkSession) -> str:
 def new_job_folder(spark: SparkSession, prefix: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{ensure_checkpoint_folder(spark)}/{prefix}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, prefix: str) -> DataFrame:
+    """`df` written once to a fresh job folder and read from there, so that later steps don't compute it again."""
+    place = new_job_folder(df.sparkSession, prefix)
+    df.write.parquet(place)
+    return df.sparkSession.read.schema(df.schema).parquet(place)

@@ -55,6 +55,19 @@ def test_shingle_join_equals_comparing_all_pairs(spark, width, percent):
     assert found == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, expected, strict=True))}
 
 
+def test_shingle_join_takes_few_jobs(spark):
+    """Spark's driver keeps a record of each job and its plan, so that many small ones fill its memory."""
+    words = [f"w{i}" for i in range(230)]
+    docs = spark.createDataFrame([(i, " ".join(words[3 * i : 3 * i + 110])) for i in range(40)], "id long, text string")
+    spark.sparkContext.setJobGroup("shingle-join", "")
+    try:
+        found = shingle_join.link_documents(docs, 3, 90).collect()
+    finally:
+        spark.sparkContext.setJobGroup("other", "")
+    assert {r.component for r in found} == {0}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("shingle-join")) < 140
+
+
 def test_near_duplicates_with_null_and_repeated_ids_leave_one_row(spark):
     a, b, c = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
     docs = spark.createDataFrame([(None, a), (5, b), (5, b), (None, c), (7, c), (3, c + " end"), (None, None)], "doc_id long, text string")
