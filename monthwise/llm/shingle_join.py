@@ -4,9 +4,9 @@ Candidates. All shingles have one order, the rarest first by a table of hashed c
 room for few shingles that one set lacks, so two linked sets share one of the first few of either.
 These are a document's keys, and only documents that share a key are compared.
 Comparison. Each document of a key first meets the one of the least id. Where that doesn't connect all
-of them, the key's documents meet in tiles of size bands, for one partner each and then for all. Each document brings a hashed bitmap; bits of
-one that the other lacks bound the overlap from above. Pairs that pass are decided by intersecting the
-sorted arrays of hashes. Equal sets are compared once, and so are keys with the same documents.
+of them, the key's documents meet in tiles of size bands, for one partner each and then for all. Each document
+brings a hashed bitmap; bits that differ bound the overlap from above. Pairs that pass are decided by
+intersecting the arrays of hashes. Equal sets are compared once, and so are keys with the same documents.
 """
 
 from __future__ import annotations
@@ -75,11 +75,13 @@ class Rule:
 
 
 def bitmap(found: np.ndarray) -> bytes:
-    """One bit for each shingle's hash, of two to four times as many; a short text has room for more."""
+    """Whether an odd number of shingles fall on each bit, of two to four times as many; a short text has room for more.
+
+    Shingles of both sets leave no difference, so that bits which differ are never more than the shingles that do.
+    """
     bits = min(MOST_BITS, 1 << max(9, (2 * len(found)).bit_length()))
-    set_ = np.zeros(bits, bool)
-    set_[(found >> np.uint64(8)) & np.uint64(bits - 1)] = True
-    return np.packbits(set_, bitorder="little").tobytes()
+    fallen = np.bincount(((found >> np.uint64(8)) & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits(fallen.astype(np.uint8) & 1, bitorder="little").tobytes()
 
 
 def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
@@ -155,16 +157,15 @@ def _arrays(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     return docs.select("id", "text").join(ids, "id", "left_semi").mapInArrow(run, "id long, shingles array<long>")
 
 
-def _bounded(rule: Rule, one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
-    lacking = np.bitwise_count(one & ~others).sum(axis=-1, dtype=np.int64)
-    extra = np.bitwise_count(others & ~one).sum(axis=-1, dtype=np.int64)
-    return rule.linked(np.minimum(size - lacking, sizes - extra), size + sizes)
+def _differing(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Bits that differ: as many shingles at least are in one set only."""
+    return np.bitwise_count(one ^ others).sum(axis=-1, dtype=np.int64)
 
 
 def _possible(rule: Rule, every: bool):
     """Pairs of a tile that the bitmaps let pass, but for those known to be connected.
 
-    Unless `every`, one partner a document: the first in the tile that passes.
+    Unless `every`, one partner a document: the one that seems most alike.
     """
 
     def compare(rows: dict, second: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -172,27 +173,31 @@ def _possible(rule: Rule, every: bool):
         packed = [np.frombuffer(b, np.uint64) for b in rows["held"].to_pylist()]
         least = min(map(len, packed))
         bits = np.array([_folded(b, least) for b in packed])
-        out_a, out_b = [], []
+        found = [np.empty((3, 0), np.int64)]
         for i in range(len(ids)):
             others = np.flatnonzero(known != known[i])
             others = others[others > i] if second is None else others[second[others] & ~second[i]]
             if len(others):
-                found = others[_bounded(rule, bits[i], bits[others], sizes[i], sizes[others])]
-                out_a.append(np.full(len(found), ids[i]))
-                out_b.append(ids[found])
-        if out_a:
-            a, b = np.concatenate(out_a), np.concatenate(out_b)
-            if not every and len(b):
-                b, first = np.unique(b, return_index=True)
-                a = a[first]
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+                both, differing = sizes[i] + sizes[others], _differing(bits[i], bits[others])
+                passed = rule.linked((both - differing) // 2, both)
+                # By size, as a few differences mean more between short texts.
+                unlike = (differing[passed] << 20) // both[passed]
+                found.append(np.array([np.full(len(unlike), i), others[passed], unlike]))
+        a, b, unlike = np.concatenate(found, axis=1)
+        if not every:
+            ends, partners = np.concatenate([a, b]), np.concatenate([b, a])
+            order = np.lexsort((partners, np.concatenate([unlike, unlike]), ends))
+            a, first = np.unique(ends[order], return_index=True)
+            b = partners[order][first]
+        if len(a):
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(ids[a], ids[b])), pa.array(np.minimum(ids[a], ids[b]))], names=["a", "b"])
 
     return compare
 
 
 def _folded(bits: np.ndarray, words: int) -> np.ndarray:
     """The bitmap for fewer bits: positions are taken modulo the number of bits."""
-    return np.bitwise_or.reduce(bits.reshape(-1, words), axis=0)
+    return np.bitwise_xor.reduce(bits.reshape(-1, words), axis=0)
 
 
 def _with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -211,7 +216,7 @@ def _may_link(pairs: DataFrame, members: DataFrame, rule: Rule) -> DataFrame:
             for x, y, m, n in zip(batch.column(2), batch.column(3), batch.column(4).to_pylist(), batch.column(5).to_pylist(), strict=True):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
                 least = min(len(x), len(y))
-                passed.append(bool(_bounded(rule, _folded(x, least), _folded(y, least), m, n)))
+                passed.append(bool(rule.linked((m + n - _differing(_folded(x, least), _folded(y, least))) // 2, m + n)))
             yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
     both = _with_both(pairs, members.select("id", "held", "n_shingles"))

@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,20 @@ def test_shingle_join_equals_comparing_all_pairs(spark, width, percent):
     assert found == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, expected, strict=True))}
 
 
+def test_bitmaps_pass_linked_sets_and_few_that_nearly_link():
+    rng, rule = np.random.default_rng(4), shingle_join.Rule(80)
+    base = rng.integers(0, 1 << 63, 150).astype(np.uint64)
+    for changed, linked in ((8, True), (10, False)):  # in each set; 134 of 166 shared, or 130 of 170
+        sets = []
+        for i in range(15):
+            kept = np.delete(base, np.arange(changed) + changed * i)
+            sets.append(np.append(kept, rng.integers(0, 1 << 63, changed).astype(np.uint64)))
+        ids = pa.array(range(15), pa.int64())
+        rows = {"id": ids, "n_shingles": pa.array([150] * 15, pa.int64()), "component": ids, "held": pa.array([*map(shingle_join.bitmap, sets)], pa.binary())}
+        passed = sum(b.num_rows for b in shingle_join._possible(rule, True)(rows, None))
+        assert passed == 105 if linked else passed < 30
+
+
 def test_shingle_join_takes_few_jobs(spark):
     """Spark's driver keeps a record of each job and its plan, so that many small ones fill its memory."""
     words = [f"w{i}" for i in range(230)]
@@ -68,6 +83,14 @@ def test_shingle_join_takes_few_jobs(spark):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("shingle-join")) < 140
 
 
+def test_a_repeated_id_does_not_link_texts_that_are_less_alike(spark):
+    words = [f"w{i}" for i in range(112)]
+    other = " ".join(words[:-6] + [f"x{i}" for i in range(6)])  # 104 of 116 shingles shared
+    docs = spark.createDataFrame([(0, " ".join(words)), (5, other), (5, other)], "id long, text string")
+    found = sorted((r.id, r.component) for r in shingle_join.link_documents(docs, 3, 90).collect())
+    assert found == [(0, 0), (5, 5), (5, 5)]
+
+
 def test_near_duplicates_with_null_and_repeated_ids_leave_one_row(spark):
     a, b, c = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
     docs = spark.createDataFrame([(None, a), (5, b), (5, b), (None, c), (7, c), (3, c + " end"), (None, None)], "doc_id long, text string")
