@@ -1,8 +1,10 @@
 """Documents whose word shingles overlap by a given Jaccard similarity, with no link lost.
 
-Candidates. All shingles have one order, the rarest first by a table of hashed counts. A link leaves
-room for few shingles that one set lacks, so two linked sets share one of the first few of either.
-These are a document's keys, and only documents that share a key are compared.
+Candidates. Hashes cut a set into parts of several shingles. A link leaves room for few shingles that
+only one set has, and each spoils one part, so linked sets have whole parts in common. All parts have one order,
+the rarest first by a table of hashed counts, and the first few hold one that both sets have. These are a document's
+keys, and only documents that share a key are compared. Unlike texts share single shingles, ever more of them as a
+corpus grows, but hardly whole parts.
 Comparison. Each document of a key first meets the one of the least id. Where that doesn't connect all
 of them, the key's documents meet in tiles of size bands, for one partner each and then for all. Each document
 brings a hashed bitmap; bits that differ bound the overlap from above. Pairs that pass are decided by
@@ -63,11 +65,27 @@ class Rule:
         self.percent = percent
         self.step = -math.log(percent / 100) * 1.01  # linked sizes are at most one band apart
 
-    def keys(self, found: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The rarest shingles of a set, one more than it may have alone in a link."""
-        alone = len(found) - -(-self.percent * len(found) // 100)
-        rarest = np.argsort(counts[found >> np.uint64(64 - COUNT_BITS)], kind="stable")  # found is sorted by hash
-        return found[rarest[: alone + 1]]
+    def keys(self, found: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+        """Hashes of the rarest parts of a sorted set, one more than a link may spoil.
+
+        Sets of one size class, up to a power of two, are cut into as many parts. A set that may link with one of the
+        next class is cut both ways. Where a set has too few parts with shingles in them, single ones are keys too: two
+        such sets have one of these in common.
+        """
+        size, most = len(found), len(found).bit_length()
+        spoiled = size * (100 - self.percent) // self.percent
+        rare = rarity[found >> np.uint64(64 - COUNT_BITS)]
+        keys, few = [], False
+        for bits in (most, most + 1) if 100 * size >= self.percent << most else (most,):
+            parts = 1 + (5 * (100 - self.percent) << bits) // (4 * self.percent)
+            part = (found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            hashes = np.add.reduceat(mixed(found + np.uint64(bits)), starts)
+            keys.append(hashes[np.lexsort((hashes, -np.add.reduceat(rare, starts)))[: spoiled + 1]])
+            few |= len(starts) <= spoiled
+        if few:
+            keys.append(found[np.argsort(-rare, kind="stable")[: spoiled + 1]])
+        return np.concatenate(keys)
 
     def linked(self, shared: np.ndarray | Column, sizes: np.ndarray | Column) -> np.ndarray | Column:
         """Whether sets with these overlaps, and these sums of sizes, link."""
@@ -117,6 +135,11 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     return counts
 
 
+def rarities(counts: np.ndarray) -> np.ndarray:
+    """How much a shingle on each entry of the table tells, in sixteenths of a bit; whole numbers, so that sums are exact."""
+    return np.rint(16 * (1 + np.log2((counts.max() + 1) / (counts + 1)))).astype(np.int64)
+
+
 def _text_bytes(batch: pa.RecordBatch, column: int) -> list[int]:
     return pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
 
@@ -128,14 +151,14 @@ def _lists(found: list[np.ndarray]) -> pa.ListArray:
 
 def _sets(docs: DataFrame, width: int, rule: Rule) -> DataFrame:
     """(id, n_shingles, set_hash, held, keys) of every document; `held` is its bitmap."""
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, width))
+    rarity = docs.sparkSession.sparkContext.broadcast(rarities(shingle_counts(docs, width)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, _text_bytes(whole, 1)):
                 found = [shingles(text, width) for text in batch.column(1).to_pylist()]
                 hashes = [mixed(x).sum().tobytes() + mixed(x ^ ODD).sum().tobytes() for x in found]
-                keys = _lists([rule.keys(x, counts.value) if len(x) else x for x in found])
+                keys = _lists([rule.keys(x, rarity.value) if len(x) else x for x in found])
                 made = [pa.array([*map(len, found)], pa.int64()), pa.array(hashes, pa.binary()), pa.array([*map(bitmap, found)], pa.binary()), keys]
                 yield pa.RecordBatch.from_arrays([batch.column(0), *made], names=["id", "n_shingles", "set_hash", "held", "keys"])
 

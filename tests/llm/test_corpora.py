@@ -112,6 +112,15 @@ def test_linked_sets_share_a_key_at_any_size_whatever_the_counts():
                 assert len(np.intersect1d(rule.keys(one, counts), rule.keys(other, counts)))
 
 
+def test_unlike_sets_that_share_single_shingles_share_hardly_a_key():
+    rng = np.random.default_rng(6)
+    counts = np.full(1 << shingle_join.COUNT_BITS, 250)  # as in a large corpus, where no entry stands out
+    known = rng.integers(0, 1 << 63, 20_000).astype(np.uint64) * np.uint64(2)
+    for percent in (80, 90):
+        keys = [shingle_join.Rule(percent).keys(np.unique(rng.choice(known, 300, replace=False)), counts) for _ in range(100)]
+        assert sum(len(np.intersect1d(a, b)) > 0 for i, a in enumerate(keys) for b in keys[:i]) < 50  # of 4950 pairs
+
+
 def test_repeats_equal_a_search_of_all_strings(spark):
     rng = random.Random(4)
     shared = ["".join(rng.choices("abcdefg ", k=180)) for _ in range(3)]
