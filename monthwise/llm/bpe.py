@@ -24,9 +24,9 @@ from monthwise.llm.common import add_columns
 
 #: Texts are cut by this pattern first; tokens never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes of remembered pieces and of words, and pairs of tokens, per worker. Beyond them only the words of the
-#: last texts are kept, and no pairs. Results don't change.
-REMEMBERED, PAIRS = 24_000_000, 400_000
+#: Bytes of remembered words and other pieces together, and pairs of tokens, per worker. Beyond them only the words
+#: of the last texts are kept, and no pairs. Results don't change.
+REMEMBERED, PAIRS = 48_000_000, 400_000
 #: Bytes of text encoded at once.
 SLICE = 2_000_000
 #: Above every rank.
@@ -116,33 +116,32 @@ class PrefixCoder:
 
     def append(self, known: Prefixes, more: bytes) -> Prefixes:
         """Extend `known` in place by further bytes; nothing before them is looked at again."""
+        data, last, states = known.data, known.last, known.states
+        state, pairs = states[-1], self._pairs
         for byte in more:
-            self._step(known, byte)
+            after = state.get(byte)
+            if after is None:
+                after = state[byte] = self._state(state[-2] + bytes((byte,)))
+            state = after
+            for token, size in state[-1]:
+                first = last[-size]
+                follows = pairs.get(first << 32 | token)
+                if follows or follows is None and self._follows(first, token):
+                    last.append(token)
+                    states.append(state)
+                    data.append(byte)
+                    break
+            else:
+                raise ValueError(f"the vocabulary can't spell byte {byte}")
         return known
 
-    def _step(self, known: Prefixes, byte: int) -> None:
-        state = known.states[-1].get(byte)
-        if state is None:
-            before = known.states[-1]
-            state = before[byte] = self._state(before[-2] + bytes((byte,)))
-        last, pairs = known.last, self._pairs
-        for token, size in state[-1]:
-            first = last[-size]
-            follows = pairs.get(first << 32 | token)
-            if follows or follows is None and self._follows(first, token):
-                last.append(token)
-                known.states.append(state)
-                known.data.append(byte)
-                return
-        raise ValueError(f"the vocabulary can't spell byte {byte}")
-
     def edit(self, old: Prefixes, start: int, stop: int, new: bytes) -> Prefixes:
         """The state after replacing bytes start to stop by `new`; only what is near is encoded again."""
         rest, shift = old.data[stop:], len(new) - (stop - start)
         known, same = old.cut(start), 0
         self.append(known, new)
         for i, byte in enumerate(rest, stop + 1):
-            self._step(known, byte)
+            self.append(known, bytes((byte,)))
             same = same + 1 if known.last[i + shift] == old.last[i] and known.states[-1] is old.states[i] else 0
             if same >= self.longest:  # no later token reaches back beyond these
                 known.data += old.data[i:]
@@ -153,10 +152,11 @@ class PrefixCoder:
 
     def read(self, known: Prefixes) -> tuple[int, ...]:
         """The tokens of the whole string, walked from its end."""
-        ids, end = [], len(known.data)
+        ids, end, last, tokens = [], len(known.data), known.last, self.tokens
         while end:
-            ids.append(known.last[end])
-            end -= len(self.tokens[known.last[end]])
+            token = last[end]
+            ids.append(token)
+            end -= len(tokens[token])
         return tuple(ids[::-1])
 
     def encode(self, pieces: Iterable[bytes]) -> Iterator[tuple[bytes, tuple[int, ...]]]:
@@ -199,14 +199,15 @@ class TextCoder(dict):
     """Encodes whole texts; remembers the encodings of words after a space.
 
     A word with the one space before it is encoded alike wherever it stands, unless that
-    space has white space on both sides. Such texts are split as a whole.
+    space has white space on both sides. Such texts are split as a whole. A piece that
+    begins with a space is remembered once, as the word after it.
     """
 
     def __init__(self, content: bytes) -> None:
         super().__init__()
         self.coder = PrefixCoder.from_rank_file(content)
         self.pieces: dict[str, tuple[int, ...]] = {}
-        self.held = {"pieces": 0, "words": 0}
+        self.held = {"words": 0, "pieces": 0}
         self.recent: set[str] = set()
         self.split = regex.compile(SPLIT_PATTERN).findall
 
@@ -223,14 +224,22 @@ class TextCoder(dict):
         kept = {w: self[w] for w in self.recent if w in self}
         self.clear()
         self.update(kept)
-        self.pieces = {" " + w: ids for w, ids in kept.items() if w.isalpha()}
-        self.held = {"pieces": _memory(self.pieces), "words": _memory(kept)}
+        self.pieces = {}
+        self.held = {"words": _memory(kept), "pieces": 0}
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode the pieces not known yet."""
-        new = {p.encode() for p in pieces if p not in self.pieces}
+        new = sorted(p for p in pieces if (p[1:] not in self if p[0] == " " else p not in self.pieces))
         self.held["pieces"] += _memory(new)
-        self.pieces.update((piece.decode(), ids) for piece, ids in self.coder.encode(new))
+        for piece, (_, ids) in zip(new, self.coder.encode(map(str.encode, new)), strict=True):  # UTF-8 sorts alike
+            if piece[0] == " ":
+                self[piece[1:]] = ids
+            else:
+                self.pieces[piece] = ids
+
+    def _ids(self, pieces: Iterable[str]) -> Iterator[int]:
+        """The tokens of known pieces."""
+        return chain.from_iterable([self[p[1:]] if p[0] == " " else self.pieces[p] for p in pieces])
 
     def encode(self, texts: list[str]) -> Iterator[Iterator[int]]:
         """Ids of each text, word by word where that gives the same."""
@@ -240,16 +249,16 @@ class TextCoder(dict):
             if i not in whole:
                 first, *words[i] = text.split(" ")
                 firsts[i] = self.split(first)
-        if max(self.held.values()) > REMEMBERED:
+        if sum(self.held.values()) > REMEMBERED:
             self._forget()
         self.recent = set(chain.from_iterable(words.values()))
         cuts = {w: self._cut(w) for w in self.recent if w not in self}
-        self.held["words"] += _memory(cuts)
         self._learn(set(chain.from_iterable(chain(whole.values(), firsts.values(), cuts.values()))))
-        ids = self.pieces.__getitem__
-        self.update((w, tuple(chain.from_iterable(map(ids, cut)))) for w, cut in cuts.items())
+        joined = {w: tuple(self._ids(cut)) for w, cut in cuts.items() if len(cut) > 1}
+        self.held["words"] += _memory(joined)
+        self.update(joined)
         for i in range(len(texts)):
-            start = chain.from_iterable(map(ids, whole[i] if i in whole else firsts[i]))
+            start = self._ids(whole[i] if i in whole else firsts[i])
             yield chain(start, chain.from_iterable(map(self.__getitem__, words.get(i, ()))))
 
 

@@ -73,6 +73,16 @@ def test_full_memory_keeps_recent_words(monkeypatch):
     assert set(coder) == {"other", "last"}
 
 
+def test_a_word_known_with_a_mark_after_it_is_known_alone(monkeypatch):
+    with open(jobs.rank_file(), "rb") as file:
+        coder = bpe.TextCoder(file.read())
+    marked = [list(ids) for ids in coder.encode(["so unwordly,"])]
+    learned = []
+    monkeypatch.setattr(coder, "_cut", lambda word: learned.append(word) or bpe.TextCoder._cut(coder, word))
+    assert [[*ids, coder.coder.ranks[b","]] for ids in coder.encode(["so unwordly"])] == marked
+    assert learned == []
+
+
 def test_personal_data_in_plain_and_disguised_writing():
     # All names, addresses and numbers here are made up.
     for text, kind, found in [
