@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Collection, Iterable, Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -271,15 +272,25 @@ def _memory(words: Collection[str | bytes]) -> int:
 MARKS = frozenset("""!"#$%&()*+,-./:;<=>?@[]^`{|}~""")
 #: A space within a run of three or more white-space characters.
 LONE_SPACE = re.compile(r"\s \s")
-_WORKER: dict[bytes, TextCoder] = {}
 
 
 def text_coder(content: bytes) -> TextCoder:
-    """One coder per worker process and vocabulary."""
-    if content not in _WORKER:
-        _WORKER.clear()
-        _WORKER[content] = TextCoder(content)
-    return _WORKER[content]
+    """A coder for the vocabulary of a rank file."""
+    return TextCoder(content)
+
+
+class Vocabulary:
+    """A rank file's content, to be broadcast. Each worker process makes one coder of it.
+
+    The coder lives as long as the worker holds the broadcast, so its memory is free once other tasks come.
+    """
+
+    def __init__(self, content: bytes) -> None:
+        self.content = content
+
+    @cached_property
+    def coder(self) -> TextCoder:
+        return text_coder(self.content)
 
 
 def encode_texts(df: DataFrame, rank_file: str, text: str = "text", tokens: str = "tokens", decoded: str | None = None) -> DataFrame:
@@ -289,10 +300,10 @@ def encode_texts(df: DataFrame, rank_file: str, text: str = "text", tokens: str
     empty texts have no tokens. Columns that already have a new column's name are replaced.
     """
     with open(rank_file, "rb") as file:
-        content = df.sparkSession.sparkContext.broadcast(file.read())
+        vocabulary = df.sparkSession.sparkContext.broadcast(Vocabulary(file.read()))
 
     def make():
-        coder = text_coder(content.value)
+        coder = vocabulary.value.coder
 
         def encode(texts: list) -> list:
             found = [np.fromiter(ids, np.int32) for ids in coder.encode([x or "" for x in texts])]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -44,6 +46,19 @@ def test_encoding_keeps_rows_and_replaces_a_column_of_the_same_name(spark):
     assert sorted(bytes(r.id).decode() for r in both) == sorted(t or "" for _, t, _ in rows)
 
 
+def test_workers_free_the_encoder_when_other_tasks_come(spark):
+    def coders(batches):
+        for batch in batches:
+            gc.collect()
+            found = sum(type(x).__name__ == "TextCoder" for x in gc.get_objects())
+            yield pa.RecordBatch.from_arrays([pa.array([found] * len(batch))], names=["n"])
+
+    docs = spark.createDataFrame([(i, "some words") for i in range(40)], "id long, text string").repartition(4)
+    assert bpe.encode_texts(docs, jobs.rank_file()).agg({"id": "sum"}).first()[0] == 780
+    assert len(bpe.encode_texts(docs, jobs.rank_file()).collect()) == 40
+    assert {r.n for r in docs.mapInArrow(coders, "n long").collect()} == {0}
+
+
 def test_emptied_memories_change_nothing(monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED", 1000)
     monkeypatch.setattr(bpe, "PAIRS", 10)
